@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hoopspark.plans import core
+from hoopspark.plans import core, reports
 
 QUERIES = {
     "game_log_latest": core.game_log_latest,
@@ -17,4 +17,23 @@ QUERIES = {
     "game_results": core.game_results,
     "carryover_histogram": core.carryover_histogram,
     "carryover_extremes": core.carryover_extremes,
+    "seasons": reports.seasons,
+    "standings": reports.standings,
+    "best_team_per_season": reports.best_team_per_season,
+    "team_history": reports.team_history,
+    "player_history": reports.player_history,
+    "player_index": reports.player_index,
+    "home_away_splits": reports.home_away_splits,
+    "leaderboard": reports.leaderboard,
+    "leaderboards_all": reports.leaderboards_all,
+    "player_search": reports.player_search,
+    "player_directory": reports.player_directory,
+    "player_latest": reports.player_latest,
+    "team_improvement": reports.team_improvement,
+    "player_comparison": reports.player_comparison,
+    "efficient_scorers": reports.efficient_scorers,
+    "road_records": reports.road_records,
+    "league_averages": reports.league_averages,
+    "player_stat_percentiles": reports.player_stat_percentiles,
+    "record_reconciliation": reports.record_reconciliation,
 }
