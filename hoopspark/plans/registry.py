@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hoopspark.plans import core, reports
+from hoopspark.plans import core, reports, similarity
 
 QUERIES = {
     "game_log_latest": core.game_log_latest,
@@ -36,4 +36,13 @@ QUERIES = {
     "league_averages": reports.league_averages,
     "player_stat_percentiles": reports.player_stat_percentiles,
     "record_reconciliation": reports.record_reconciliation,
+    "qualified_players": similarity.qualified_players,
+    "profile_zscores": similarity.profile_zscores,
+    "similar_players": similarity.similar_players,
+    "similar_players_latest": similarity.similar_players_latest,
+    "similarity_methods": similarity.similarity_methods,
+    "similar_players_approx": similarity.similar_players_approx,
+    "pca_variance": similarity.pca_variance,
+    "scouting_dossier": similarity.scouting_dossier,
+    "dossier_provenance": similarity.dossier_provenance,
 }
