@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hoopspark.plans import core, reports, similarity
+from hoopspark.plans import core, models, reports, similarity
 
 QUERIES = {
     "game_log_latest": core.game_log_latest,
@@ -45,4 +45,22 @@ QUERIES = {
     "pca_variance": similarity.pca_variance,
     "scouting_dossier": similarity.scouting_dossier,
     "dossier_provenance": similarity.dossier_provenance,
+    "holdout_split": models.holdout_split,
+    "split_summary": models.split_summary,
+    "cv_folds": models.cv_folds,
+    "baseline_scores": models.baseline_scores,
+    "model_metrics": models.model_metrics,
+    "roc_auc": models.roc_auc,
+    "roc_curve": models.roc_curve,
+    "calibration": models.calibration,
+    "calibration_approx": models.calibration_approx,
+    "win_model_training": models.win_model_training,
+    "model_coefficients": models.model_coefficients,
+    "win_model_forest": models.win_model_forest,
+    "win_model_knn": models.win_model_knn,
+    "feature_ablation": models.feature_ablation,
+    "model_comparison": models.model_comparison,
+    "model_roundtrip": models.model_roundtrip,
+    "matchup_features": models.matchup_features,
+    "predict_matchups": models.predict_matchups,
 }
