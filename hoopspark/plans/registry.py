@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hoopspark.plans import core, models, reports, similarity
+from hoopspark.plans import core, models, reports, similarity, warehouse
 
 QUERIES = {
     "game_log_latest": core.game_log_latest,
@@ -63,4 +63,11 @@ QUERIES = {
     "model_roundtrip": models.model_roundtrip,
     "matchup_features": models.matchup_features,
     "predict_matchups": models.predict_matchups,
+    "warehouse_load": warehouse.warehouse_load,
+    "metrics_build": warehouse.metrics_build,
+    "sql_preview": warehouse.sql_preview,
+    "json_records": warehouse.json_records,
+    "game_log_quarantine": warehouse.game_log_quarantine,
+    "warehouse_audit": warehouse.warehouse_audit,
+    "feature_audit": warehouse.feature_audit,
 }
