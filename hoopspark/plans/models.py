@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopspark.operators import evaluation, features, matchups, models
+from hoopspark.operators import evaluation, matchups, models, tuning
 from hoopspark.plans.core import current_form, game_features_imputed, team_season
 from hoopspark.session import checkpoint_root, work_dir
 from hoopspark.sources.tables import read_table
@@ -147,3 +147,10 @@ def predict_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError(f"no saved win model under {path}")
     model, record = loaded
     return matchups.predict_matchups(matchup_features(spark, data_dir), model, record)
+
+
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold tuning of both model families with held-out gains."""
+    split, imputed = _split(spark, data_dir)
+    folds = evaluation.cv_folds(split, imputed)
+    return tuning.grid_search(split, imputed, folds)

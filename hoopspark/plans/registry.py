@@ -63,6 +63,7 @@ QUERIES = {
     "model_roundtrip": models.model_roundtrip,
     "matchup_features": models.matchup_features,
     "predict_matchups": models.predict_matchups,
+    "grid_search": models.grid_search,
     "warehouse_load": warehouse.warehouse_load,
     "metrics_build": warehouse.metrics_build,
     "sql_preview": warehouse.sql_preview,
