@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import functions as F
 
 from hoopspark.functions import fold, next_season, rnd
@@ -25,10 +27,12 @@ def test_rnd_rounds_half_away_from_zero_on_doubles(spark):
 
 def test_fold_ignores_case_accents_and_decomposition(spark):
     # Names made up for the test; the second one is in decomposed form.
-    df = spark.createDataFrame([("Ana Marić",), ("Ana Marić",), ("Ana Marić",), ("Ødin Lund",), ("ÉLA",)], "n string")
+    composed = "Ana Mari\u0107"
+    names = [composed, unicodedata.normalize("NFD", composed), "ANA MARIC", "\u00d8din Lund", "\u00c9LA"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(fold("n")).collect()]
     assert got[0] == got[1] == got[2] == "ana maric"
-    assert got[3] == "ødin lund"
+    assert got[3] == "\u00f8din lund"
     assert got[4] == "ela"
 
 
