@@ -29,7 +29,7 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training seasons and the latest season held out."""
-    return evaluation.holdout_split(game_features_imputed(spark, data_dir))
+    return _split(spark, data_dir)[0]
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,33 +45,38 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three baselines' scores on the held-out games."""
-    imputed = game_features_imputed(spark, data_dir)
-    return evaluation.baseline_scores(evaluation.holdout_split(imputed), imputed)
+    split, imputed = _split(spark, data_dir)
+    return evaluation.baseline_scores(split, imputed)
+
+
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline scores, checkpointed: rank metrics read them several times."""
+    return baseline_scores(spark, data_dir).checkpoint(eager=True)
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and log loss of the baselines."""
-    return evaluation.model_metrics(baseline_scores(spark, data_dir))
+    return evaluation.model_metrics(_scores(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of the baselines."""
-    return evaluation.roc_auc(baseline_scores(spark, data_dir))
+    return evaluation.roc_auc(_scores(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of the baselines."""
-    return evaluation.roc_curve(baseline_scores(spark, data_dir))
+    return evaluation.roc_curve(_scores(spark, data_dir))
 
 
 def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantile calibration bins of the baselines."""
-    return evaluation.calibration(baseline_scores(spark, data_dir))
+    return evaluation.calibration(_scores(spark, data_dir))
 
 
 def calibration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate-edge calibration bins of the baselines."""
-    return evaluation.calibration_approx(baseline_scores(spark, data_dir))
+    return evaluation.calibration_approx(_scores(spark, data_dir))
 
 
 def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
