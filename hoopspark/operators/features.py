@@ -117,8 +117,7 @@ def team_form(team_game: DataFrame, window: int = FORM_WINDOW, opener_rest: int
     seq = game_sequence(team_game)
     back = _sums_at(seq, window + 1, "b_")
     j = seq.join(back, ["team_id", "season", "pos"], "left")
-    w_win = F.col("_w_cur")
-    prev_cw = F.col("cw") - w_win
+    prev_cw = F.col("cw") - win_int("is_win")
     prev_ps = F.col("ps") - F.coalesce(F.col("plus_minus"), F.lit(0))
     prev_pc = F.col("pc") - F.col("plus_minus").isNotNull().cast("long")
     b_cw = F.coalesce(F.col("b_cw"), F.lit(0))
@@ -126,7 +125,6 @@ def team_form(team_game: DataFrame, window: int = FORM_WINDOW, opener_rest: int
     b_pc = F.coalesce(F.col("b_pc"), F.lit(0))
     n_prev = F.col("pos") - F.lit(1)
     n_frame = F.least(n_prev, F.lit(window))
-    j = j.withColumn("_w_cur", win_int("is_win"))
     return j.select(
         "game_id",
         "season",

@@ -96,3 +96,25 @@ def test_cv_folds_match_stratified_unshuffled_assignment(spark):
                 exp[ids[i]] = f
             pos += sz
     assert got == exp
+
+
+def test_approximate_percentiles_meet_the_rank_bound(spark, sf001):
+    from hoopspark.plans.core import player_season
+    from hoopspark.operators import reports
+    ps = player_season(spark, sf001)
+    got = reports.player_stat_percentiles(ps).collect()
+    pdf = ps.filter("gp >= 40").toPandas()
+    assert got
+    by = {}
+    for r in got:
+        vals = np.sort(pdf[pdf["season"] == r["season"]][r["stat"]].dropna().to_numpy())
+        n = len(vals)
+        assert r["n"] == n
+        ranks = np.nonzero(vals == r["value"])[0] + 1
+        assert len(ranks) > 0
+        target = r["percentile"] * n / 100
+        assert np.min(np.abs(ranks - target)) <= 0.01 * n + 1
+        by.setdefault((r["season"], r["stat"]), []).append((r["percentile"], r["value"]))
+    for lst in by.values():
+        values = [v for _, v in sorted(lst)]
+        assert values == sorted(values)
