@@ -8,6 +8,11 @@ windows and joins.
 
 from __future__ import annotations
 
+import hashlib
+import os
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,13 +84,49 @@ def calibration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration_approx(_scores(spark, data_dir))
 
 
+def model_dir_for(spark: SparkSession, data_dir: str) -> str:
+    """Folder holding the versions of the win model trained on ``data_dir``."""
+    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "hoopspark", "win-model", key)
+
+
 def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, select and save the win model; one summary row."""
+    """Train, select and save the win model as a new version; one summary row.
+
+    Each training writes a fresh version folder named by its UTC time, so
+    earlier versions are never overwritten.
+    """
     split, imputed = _split(spark, data_dir)
-    record, _ = models.train_win_model(split, imputed, work_dir(spark, "win-model"))
+    version = f"v={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    record, _ = models.train_win_model(split, imputed, os.path.join(model_dir_for(spark, data_dir), version))
     return models.training_summary(spark, record)
 
 
+def saved_win_model(spark: SparkSession, data_dir: str):
+    """The newest model saved by ``win_model_training`` for this data.
+
+    Trains one first when no version is saved yet.
+    """
+    base = model_dir_for(spark, data_dir)
+
+    def newest():
+        if not os.path.isdir(base):
+            return None
+        for name in sorted((n for n in os.listdir(base) if n.startswith("v=")), reverse=True):
+            loaded = models.load_model(spark, os.path.join(base, name))
+            if loaded is not None:
+                return loaded
+        return None
+
+    loaded = newest()
+    if loaded is None:
+        win_model_training(spark, data_dir)
+        loaded = newest()
+    if loaded is None:
+        raise RuntimeError(f"no saved win model under {base}")
+    return loaded
+
+
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized logistic weights by feature."""
     split, imputed = _split(spark, data_dir)
@@ -121,11 +162,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every game, save and reload the model, score again."""
-    split, imputed = _split(spark, data_dir)
-    record, model = models.train_win_model(split, imputed)
+    """Score every game with the chosen model, save and reload it, score again."""
+    imputed = _features(spark, data_dir)
+    model, record = saved_win_model(spark, data_dir)
     before = models.score(model, imputed).select("game_id", F.col("p").alias("p_before"))
-    path = work_dir(spark, "win-model")
+    path = work_dir(spark, "win-model-copy")
     models.save_model(model, record, path)
     loaded, rec2 = models.load_model(spark, path)
     after = models.score(loaded, imputed).select("game_id", F.col("p").alias("p_after"))
@@ -143,14 +184,8 @@ def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the win model, reload it, and score every fixture."""
-    path = work_dir(spark, "win-model")
-    split, imputed = _split(spark, data_dir)
-    models.train_win_model(split, imputed, path)
-    loaded = models.load_model(spark, path)
-    if loaded is None:
-        raise RuntimeError(f"no saved win model under {path}")
-    model, record = loaded
+    """Score every same-league fixture with the saved win model."""
+    model, record = saved_win_model(spark, data_dir)
     return matchups.predict_matchups(matchup_features(spark, data_dir), model, record)
 
 
