@@ -3,16 +3,17 @@
 The feed repeats rows exactly and sends corrected rows later with a newer
 ``EXTRACTED_AT``.  The current version of a key is the row with the greatest
 ``EXTRACTED_AT``; rows equal in key and timestamp are copies, so any of them
-will do.  The reduction is an aggregation (one ``max`` of a struct led by the
-timestamp), which Spark combines map-side before the shuffle, so exact
-repeats and most corrections never cross the network.
+will do.  The reduction is ``row_number() = 1`` over the key ordered by the
+timestamp, which Spark plans as a ``WindowGroupLimit``: each map task keeps
+only its newest row per key before the shuffle, so exact repeats and most
+corrections never cross the network.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EXTRACTED_AT = "EXTRACTED_AT"
@@ -24,13 +25,8 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str = EXTRACTED_A
     Column order and names are kept.  Rows whose ``order_col`` is NULL lose
     to any row with a value.
     """
-    keyset = {k.lower() for k in keys}
-    rest = [c for c in df.columns if c.lower() not in keyset and c != order_col]
-    picked = F.max(F.struct(F.col(order_col).alias("__o"), *[F.col(c) for c in rest])).alias("__r")
-    out = df.groupBy(*keys).agg(picked)
-    return out.select(
-        *[F.col(c) if c.lower() in keyset else F.col(f"__r.{'__o' if c == order_col else c}").alias(c) for c in df.columns]
-    )
+    w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(order_col))
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
 def lower_columns(df: DataFrame) -> DataFrame:

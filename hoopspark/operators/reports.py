@@ -330,3 +330,35 @@ def record_reconciliation(team_season_base: DataFrame, game_log_current: DataFra
         "matches",
         (F.col("gp") == F.col("log_gp")) & (F.col("w") == F.col("log_w")) & (F.col("l") == F.col("log_l")),
     )
+
+
+def head_to_head(game_results: DataFrame) -> DataFrame:
+    """Season record between every two teams that met, from completed games.
+
+    Each pair is keyed by the lower team id (``team_a``) and the higher
+    (``team_b``); only pairs that actually played appear, so the output
+    grows with the games, not with the square of the teams.
+    """
+    a_home = F.col("home_team_id") < F.col("away_team_id")
+    margin = F.col("home_pts") - F.col("away_pts")
+    g = game_results.select(
+        "season",
+        F.least("home_team_id", "away_team_id").alias("team_a"),
+        F.greatest("home_team_id", "away_team_id").alias("team_b"),
+        F.when(a_home, margin).otherwise(-margin).alias("a_margin"),
+    )
+    return g.groupBy("season", "team_a", "team_b").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("a_margin") > 0).alias("a_wins"),
+        F.count_if(F.col("a_margin") < 0).alias("b_wins"),
+        rnd(F.avg("a_margin"), 1).alias("a_avg_margin"),
+    )
+
+
+def rest_impact(game_features: DataFrame) -> DataFrame:
+    """Home win rate by the rest-day difference (home minus away) of labelled games."""
+    labelled = game_features.filter(F.col("home_win").isNotNull())
+    diff = (F.col("home_rest_days") - F.col("away_rest_days")).alias("rest_diff")
+    return labelled.groupBy(diff).agg(
+        F.count(F.lit(1)).alias("games"), F.avg("home_win").alias("home_win_rate")
+    )

@@ -36,6 +36,8 @@ QUERIES = {
     "league_averages": reports.league_averages,
     "player_stat_percentiles": reports.player_stat_percentiles,
     "record_reconciliation": reports.record_reconciliation,
+    "head_to_head": reports.head_to_head,
+    "rest_impact": reports.rest_impact,
     "qualified_players": similarity.qualified_players,
     "profile_zscores": similarity.profile_zscores,
     "similar_players": similarity.similar_players,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopspark.operators import cleaning, reports
-from hoopspark.plans.core import player_season, team_game, team_season
+from hoopspark.operators import cleaning, features, reports
+from hoopspark.plans.core import game_features, player_season, team_game, team_season
 from hoopspark.sources.tables import read_table
 
 SEARCH_EXAMPLE = "ma"
@@ -119,3 +119,13 @@ def record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "team_season_base"),
         cleaning.game_log_latest(read_table(spark, data_dir, "game_logs")),
     )
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season records between teams that met."""
+    return reports.head_to_head(features.game_results(team_game(spark, data_dir)))
+
+
+def rest_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home win rate by rest-day difference."""
+    return reports.rest_impact(game_features(spark, data_dir))
