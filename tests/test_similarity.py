@@ -120,3 +120,15 @@ def test_pca_ratios_sum_to_one(spark, sf001):
     assert ratios == sorted(ratios, reverse=True)
     n90 = rows[0]["n_for_90"]
     assert rows[n90 - 1]["cumulative"] >= 0.9 and (n90 == 1 or rows[n90 - 2]["cumulative"] < 0.9)
+
+
+def test_chunked_block_scoring_equals_one_pass():
+    from hoopspark.operators.neighbours import _block_top_k
+    rng = np.random.default_rng(2)
+    t, c = rng.normal(size=(23, 5)), rng.normal(size=(31, 5))
+    tid, cid = np.arange(23), np.arange(5, 36)
+    for metric in ("cosine", "euclid"):
+        a = _block_top_k(tid, t, cid, c, 4, metric, True, chunk=3)
+        b = _block_top_k(tid, t, cid, c, 4, metric, True, chunk=1000)
+        for x, y in zip(a, b):
+            assert np.array_equal(x, y)
