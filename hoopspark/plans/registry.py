@@ -72,5 +72,6 @@ QUERIES = {
     "json_records": warehouse.json_records,
     "game_log_quarantine": warehouse.game_log_quarantine,
     "warehouse_audit": warehouse.warehouse_audit,
+    "table_counts": warehouse.table_counts,
     "feature_audit": warehouse.feature_audit,
 }

@@ -14,6 +14,7 @@ from hoopspark.sources.export import write_json_lines
 from hoopspark.sources.schemas import SCHEMAS
 from hoopspark.sources.tables import read_table, table_path
 from hoopspark.sources.warehouse import load_warehouse
+from hoopspark.sources.warehouse import table_counts as warehouse_table_counts
 
 VIEWS = {"v_player_season": player_season, "v_team_season": team_season, "v_team_game": team_game}
 PREVIEW_ROWS = 40
@@ -87,6 +88,11 @@ def game_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.unionByName(bad, allowMissingColumns=True).select("game_id", "team_id", "season", "status", "reason")
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each of the seven feed tables."""
+    return warehouse_table_counts(spark, data_dir, list(SCHEMAS))
+
+
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the warehouse invariants in the stored tables."""
     tables = {}

@@ -35,6 +35,22 @@ def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
     return reader.load(path)
 
 
+def union_seasons(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-season extracts of one table, aligned by column name.
+
+    Duplicates are kept; a column missing from some extracts is NULL there.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def read_season_extracts(spark: SparkSession, paths: list[str], name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one landed extract per season and stack them by column name."""
+    return union_seasons([read_extract(spark, p, name, fmt) for p in paths])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read stored table ``name`` from ``data_dir`` with its declared schema."""
     return read_extract(spark, table_path(data_dir, name), name)

@@ -59,3 +59,12 @@ def test_full_load_counts_and_rerun_is_idempotent(spark, sf0001, tmp_path):
     assert again == first
     one = {r["table"]: r["rows"] for r in load_warehouse(spark, sf0001, wh, seasons=["2013-14"]).collect()}
     assert one == first
+
+
+def test_season_union_aligns_by_name_and_keeps_duplicates(spark):
+    from hoopspark.sources.tables import union_seasons
+    a = spark.createDataFrame([("1998-99", 1, 2)], "SEASON string, A long, B long")
+    b = spark.createDataFrame([(4, "1999-00", 3), (4, "1999-00", 3)], "B long, SEASON string, A long")
+    c = spark.createDataFrame([("2000-01", 5)], "SEASON string, A long")
+    got = sorted(tuple(r) for r in union_seasons([a, b, c]).collect())
+    assert got == [("1998-99", 1, 2), ("1999-00", 3, 4), ("1999-00", 3, 4), ("2000-01", 5, None)]
