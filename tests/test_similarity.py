@@ -132,3 +132,21 @@ def test_chunked_block_scoring_equals_one_pass():
         b = _block_top_k(tid, t, cid, c, 4, metric, True, chunk=1000)
         for x, y in zip(a, b):
             assert np.array_equal(x, y)
+
+
+def test_vectorized_selection_handles_ties_and_short_rows():
+    from hoopspark.operators.neighbours import _block_top_k
+    t = np.array([[1.0, 0.0], [0.0, 1.0], [1.0, 1.0]])
+    c = np.array([[2.0, 0.0], [3.0, 0.0], [0.0, 2.0], [1.0, 1.0], [5.0, 5.0]])
+    tid, cid = np.array([10, 11, 12]), np.array([14, 13, 12, 11, 10])
+    res = _block_top_k(tid, t, cid, c, 2, "cosine", True)
+    got = {}
+    for a, b in zip(res[0], res[1]):
+        got.setdefault(int(a), []).append(int(b))
+    assert got[10] == [13, 14]
+    assert got[11] == [12, 10]
+    assert got[12] == [10, 11]
+    one = _block_top_k(tid, t, cid, c, 1, "cosine", True)
+    assert dict(zip(one[0].tolist(), one[1].tolist())) == {10: 13, 11: 12, 12: 10}
+    few = _block_top_k(tid, t, cid[:1], c[:1], 3, "euclid", False)
+    assert list(few[0]) == [10, 11, 12]
