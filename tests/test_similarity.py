@@ -150,3 +150,31 @@ def test_vectorized_selection_handles_ties_and_short_rows():
     assert dict(zip(one[0].tolist(), one[1].tolist())) == {10: 13, 11: 12, 12: 10}
     few = _block_top_k(tid, t, cid[:1], c[:1], 3, "euclid", False)
     assert list(few[0]) == [10, 11, 12]
+
+
+def test_dossier_export_keeps_nulls_and_round_trips(spark, sf0001, tmp_path):
+    import json
+    from hoopspark.operators import dossier
+    from hoopspark.plans.core import player_season
+    from hoopspark.sources.export import export_and_reload
+    d = dossier.scouting_dossier(player_season(spark, sf0001))
+    back = export_and_reload(d, str(tmp_path / "dossiers"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, d.collect()))
+    line = spark.read.text(str(tmp_path / "dossiers")).first()[0]
+    doc = json.loads(line)
+    assert set(doc) == {"player_id", "player_name", "seasons", "league", "neighbours"}
+    assert all(set(s) == {"season", "team", "gp", "pts_pg", "reb_pg", "ast_pg", "ts_pct", "usg_pct", "net_rating"}
+               for s in doc["seasons"])
+
+
+def test_json_records_parse_back_to_the_row(spark, sf0001):
+    import json
+    from hoopspark.plans.core import team_season
+    from hoopspark.plans.warehouse import json_records
+    rows = {(r["team_id"], r["season"]): r.asDict() for r in team_season(spark, sf0001).collect()}
+    recs = json_records(spark, sf0001).collect()
+    assert len(recs) == len(rows)
+    for r in recs:
+        doc = json.loads(r["json"])
+        assert len(doc) == 24
+        assert doc == rows[(r["team_id"], r["season"])]
