@@ -78,14 +78,28 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate current game rows; write clean and quarantined tables; report status."""
+    """Validate current game rows game by game and report each row's status.
+
+    Accepted rows go to a clean table and quarantined rows, with their
+    reason, to a separate quarantine table, both partitioned by season; the
+    report is read back from the two tables.
+    """
     current = cleaning.game_log_latest(read_table(spark, data_dir, "game_logs"))
-    status = quality.game_log_status(current, read_table(spark, data_dir, "teams"))
+    status = quality.game_log_status(current, read_table(spark, data_dir, "teams")).persist()
     root = work_dir(spark, "game-log-quarantine")
-    status.write.mode("overwrite").partitionBy("status").parquet(root)
-    clean = spark.read.parquet(os.path.join(root, "status=accepted")).withColumn("status", F.lit("accepted"))
-    bad = spark.read.parquet(os.path.join(root, "status=quarantined")).withColumn("status", F.lit("quarantined"))
-    return clean.unionByName(bad, allowMissingColumns=True).select("game_id", "team_id", "season", "status", "reason")
+    clean_path, bad_path = os.path.join(root, "clean"), os.path.join(root, "quarantine")
+    accepted = status.filter(F.col("status") == "accepted").drop("status", "reason")
+    quarantined = status.filter(F.col("status") == "quarantined").drop("status")
+    accepted.write.partitionBy("season").parquet(clean_path)
+    quarantined.write.partitionBy("season").parquet(bad_path)
+    status.unpersist()
+    clean = spark.read.schema(accepted.schema).parquet(clean_path).select(
+        "game_id", "team_id", "season", F.lit("accepted").alias("status"), F.lit(None).cast("string").alias("reason")
+    )
+    bad = spark.read.schema(quarantined.schema).parquet(bad_path).select(
+        "game_id", "team_id", "season", F.lit("quarantined").alias("status"), "reason"
+    )
+    return clean.unionByName(bad)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
