@@ -15,7 +15,7 @@ def json_column(df: DataFrame, cols: list[str] | None = None) -> F.Column:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON lines files, one object per row, NULL fields kept."""
-    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    df.write.mode("errorifexists").options(**JSON_OPTIONS).json(path)
 
 
 def export_and_reload(df: DataFrame, path: str) -> DataFrame:

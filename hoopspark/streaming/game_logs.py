@@ -8,7 +8,8 @@ reads them, and each micro-batch is merged with ``foreachBatch``:
    the team (``team_bucket``), so all of one team's games of a season sit in
    one partition.  For the partitions the batch touches, stored rows and the
    batch are merged (newest ``extracted_at`` wins) into a staged snapshot
-   ``_staged/batch=<id>`` which is marked complete when written.
+   ``_staged/batch=<id>/attempt=<uuid>``, complete once its ``_SUCCESS``
+   marker is written.
 3. The snapshot replaces those partitions with dynamic partition overwrite;
    every other partition is left alone.
 4. Team form and standings of the touched partitions are recomputed from
@@ -16,14 +17,16 @@ reads them, and each micro-batch is merged with ``foreachBatch``:
 
 Late rows and corrections are applied whenever they arrive; there is no
 watermark, because none may be dropped.  The stream's checkpoint records
-progress.  A batch replayed after a stop reuses its complete snapshot (or
-rebuilds it: merging is idempotent), so a restart gives the same tables as
-one uninterrupted run.
+progress.  A batch replayed after a stop reuses a complete snapshot of an
+earlier attempt (or writes a new attempt: merging is idempotent), so a
+restart gives the same tables as one uninterrupted run.  Only a snapshot
+written by the same run is removed after it has been applied.
 """
 
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +92,17 @@ def form_rows(current: DataFrame) -> DataFrame:
     return form.join(buckets, ["team_id", "season"])
 
 
+def _complete_attempt(batch_dir: str) -> str | None:
+    """A fully written snapshot of this batch from an earlier attempt, if any."""
+    if not os.path.isdir(batch_dir):
+        return None
+    for name in sorted(os.listdir(batch_dir)):
+        path = os.path.join(batch_dir, name)
+        if os.path.exists(os.path.join(path, "_SUCCESS")):
+            return path
+    return None
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, derived: tuple[str, ...]) -> None:
     """Merge one micro-batch into the current rows and refresh derived tables."""
     rows = lower_columns(batch).withColumn("team_bucket", F.pmod(F.xxhash64("team_id"), F.lit(TEAM_BUCKETS)))
@@ -98,13 +112,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     parts = rows.select(*PARTS).distinct().collect()
     parts_df = spark.createDataFrame([tuple(p) for p in parts], "season string, team_bucket long")
     current_path = os.path.join(root, "current")
-    staged = os.path.join(root, "_staged", f"batch={batch_id}")
+    batch_dir = os.path.join(root, "_staged", f"batch={batch_id}")
+    staged = _complete_attempt(batch_dir)
     made_here = False
-    if not os.path.exists(os.path.join(staged, "_SUCCESS")):
+    if staged is None:
+        staged = os.path.join(batch_dir, f"attempt={uuid.uuid4().hex[:12]}")
         stored = _read_parts(spark, current_path, parts_df)
         merged = rows if stored is None else stored.select(*rows.columns).unionByName(rows)
         merged = latest_rows(merged, ["game_id", "team_id"], "extracted_at")
-        merged.write.mode("overwrite").partitionBy(*PARTS).parquet(staged)
+        merged.write.partitionBy(*PARTS).parquet(staged)
         made_here = True
     snapshot = spark.read.parquet(staged)
     _write_parts(snapshot, current_path)
@@ -114,8 +130,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     if "standings" in derived:
         _write_parts(standings_rows(current), os.path.join(root, "standings"))
     if made_here:
-        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(staged)
-        jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+        shutil.rmtree(staged, ignore_errors=True)
 
 
 def run_game_log_stream(spark: SparkSession, landing_dir: str, root: str, derived: tuple[str, ...] = ("form", "standings"),
