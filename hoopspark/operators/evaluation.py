@@ -55,20 +55,15 @@ def split_summary(split: DataFrame) -> DataFrame:
     )
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(1))
-
-
 def baseline_scores(split: DataFrame, imputed: DataFrame) -> DataFrame:
     """Coin flip, training home-win rate and better-record pick for every test game."""
-    rate = _one_row(split.filter(F.col("split") == "train").agg(F.avg("home_win").alias("_rate")))
+    rate = split.filter(F.col("split") == "train").agg(F.avg("home_win")).scalar()
     test = split.filter(F.col("split") == "test").select("game_id", F.col("home_win").alias("label"))
     test = test.join(imputed.select("game_id", "home_season_win_pct", "away_season_win_pct"), "game_id")
-    test = _one_row(test).join(F.broadcast(rate), "_k")
     better = F.when(F.col("home_season_win_pct") > F.col("away_season_win_pct"), F.lit(0.64)).otherwise(F.lit(0.36))
     parts = [
         test.select(F.lit("constant").alias("model"), "game_id", "label", F.lit(0.5).alias("p")),
-        test.select(F.lit("train_home_rate").alias("model"), "game_id", "label", F.col("_rate").alias("p")),
+        test.select(F.lit("train_home_rate").alias("model"), "game_id", "label", rate.cast("double").alias("p")),
         test.select(F.lit("better_record").alias("model"), "game_id", "label", better.alias("p")),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -252,19 +247,21 @@ def cv_folds(split: DataFrame, imputed: DataFrame, folds: int = FOLDS) -> DataFr
     ranked = train.withColumn("_r", F.row_number().over(in_day) - 1).join(days, ["home_win", "game_date"])
     ranked = ranked.withColumn("_rank", F.col("_off") + F.col("_r"))
 
-    sizes = _one_row(train.agg(F.count_if(F.col("home_win") == 0).alias("_n0"), F.count(F.lit(1)).alias("_n")))
+    sizes = train.agg(F.struct(F.count_if(F.col("home_win") == 0).alias("n0"), F.count(F.lit(1)).alias("n"))).scalar()
 
     def upto(x, i):
         return F.greatest(F.ceil((x - F.lit(i)) / F.lit(float(folds))), F.lit(0))
 
-    lo = F.when(F.col("home_win") == 0, F.lit(0)).otherwise(F.col("_n0"))
-    hi = F.when(F.col("home_win") == 0, F.col("_n0")).otherwise(F.col("_n"))
+    n0, n = sizes.getField("n0"), sizes.getField("n")
+    lo = F.when(F.col("home_win") == 0, F.lit(0)).otherwise(n0)
+    hi = F.when(F.col("home_win") == 0, n0).otherwise(n)
     fold_sizes = [upto(hi, i) - upto(lo, i) for i in range(folds)]
     cum = []
     acc = None
     for s in fold_sizes:
         acc = s if acc is None else acc + s
         cum.append(acc)
-    j = _one_row(ranked).join(F.broadcast(sizes), "_k")
-    fold = F.size(F.filter(F.array(*cum), lambda c: c <= F.col("_rank")))
-    return j.select("game_id", "home_win", fold.cast("long").alias("fold"))
+    fold = F.lit(0)
+    for c in cum:
+        fold = fold + F.when(F.col("_rank") >= c, F.lit(1)).otherwise(F.lit(0))
+    return ranked.select("game_id", "home_win", fold.cast("long").alias("fold"))

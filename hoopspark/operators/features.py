@@ -255,23 +255,21 @@ def game_features(team_form_rows: DataFrame, carryover: DataFrame, min_game_num:
 def impute_carryover(features: DataFrame) -> DataFrame:
     """Fill NULL carryover with that column's mean over all rows.
 
-    The means come from one global aggregate (a single row), attached by a
-    broadcast equi-join on a constant key.  A column with no values stays
-    NULL.
+    The two means come from one global aggregate used as a scalar subquery,
+    so no join is needed.  A column with no values stays NULL.
     """
     means = features.agg(
-        F.avg("home_roster_carryover").alias("_mh"), F.avg("away_roster_carryover").alias("_ma")
-    ).withColumn("_k", F.lit(1))
-    j = features.withColumn("_k", F.lit(1)).join(F.broadcast(means), "_k")
+        F.struct(F.avg("home_roster_carryover").alias("h"), F.avg("away_roster_carryover").alias("a"))
+    ).scalar()
     cols = []
     for c in features.columns:
         if c == "home_roster_carryover":
-            cols.append(F.coalesce(F.col(c), F.col("_mh")).alias(c))
+            cols.append(F.coalesce(F.col(c), means.getField("h")).alias(c))
         elif c == "away_roster_carryover":
-            cols.append(F.coalesce(F.col(c), F.col("_ma")).alias(c))
+            cols.append(F.coalesce(F.col(c), means.getField("a")).alias(c))
         else:
             cols.append(F.col(c))
-    return j.select(*cols)
+    return features.select(*cols)
 
 
 def game_results(team_game: DataFrame) -> DataFrame:
@@ -303,23 +301,25 @@ def carryover_histogram(imputed: DataFrame, bins: int = 24) -> DataFrame:
 
     Bins run from the minimum to the maximum (widened by 0.5 on each side
     when they are equal); the last bin is closed.  Empty bins are listed
-    with ``n = 0``.
+    with ``n = 0``.  The range is a scalar subquery over the values.
     """
     vals = carryover_by_team_season(imputed)
     spark = imputed.sparkSession
     rng = vals.agg(F.min("roster_carryover").alias("lo0"), F.max("roster_carryover").alias("hi0")).select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    ).withColumn("_k", F.lit(1))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    binned = vals.withColumn("_k", F.lit(1)).join(F.broadcast(rng), "_k").select(
-        F.least(F.floor((F.col("roster_carryover") - F.col("lo")) / width) + 1, F.lit(bins)).cast("long").alias("bin")
+        F.struct(
+            F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
+            F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
+        )
+    ).scalar()
+    lo, hi = rng.getField("lo"), rng.getField("hi")
+    width = (hi - lo) / F.lit(float(bins))
+    binned = vals.select(
+        F.least(F.floor((F.col("roster_carryover") - lo) / width) + 1, F.lit(bins)).cast("long").alias("bin")
     ).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.range(1, bins + 1).withColumnRenamed("id", "bin").withColumn("_k", F.lit(1)).join(F.broadcast(rng), "_k")
-    grid = grid.select(
+    grid = spark.range(1, bins + 1).withColumnRenamed("id", "bin").select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_lo"),
-        (F.col("lo") + F.col("bin") * width).alias("bin_hi"),
+        (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
+        (lo + F.col("bin") * width).alias("bin_hi"),
     )
     return grid.join(binned, "bin", "left").select(
         "bin", "bin_lo", "bin_hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")

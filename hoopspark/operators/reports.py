@@ -29,22 +29,14 @@ PERCENTILES = [10, 25, 50, 75, 90]
 REGULAR_MIN_GP = 40
 
 
-def _latest_season(df: DataFrame) -> DataFrame:
-    """One-row DataFrame holding the greatest season, keyed for a broadcast join."""
-    return df.agg(F.max("season").alias("_season")).withColumn("_k", F.lit(1))
-
-
 def _in_season(df: DataFrame, season: str | None) -> DataFrame:
-    """Rows of ``season``, or of the greatest season present when None."""
+    """Rows of ``season``, or of the greatest season present when None.
+
+    The greatest season is a scalar subquery, so the filter needs no join.
+    """
     if season is not None:
         return df.filter(F.col("season") == F.lit(season))
-    latest = _latest_season(df)
-    return (
-        df.withColumn("_k", F.lit(1))
-        .join(F.broadcast(latest), "_k")
-        .filter(F.col("season") == F.col("_season"))
-        .drop("_k", "_season")
-    )
+    return df.filter(F.col("season") == df.agg(F.max("season")).scalar())
 
 
 def seasons(team_season: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def sql_preview_of(spark: SparkSession, data_dir: str, query: str, rows: int = P
     """
     build_views(spark, data_dir)
     df = spark.sql(query)
-    total = df.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("_k", F.lit(1))
-    return df.limit(rows).withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").drop("_k")
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return df.limit(rows).withColumn("total_rows", total)
 
 
 def sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,16 @@ def test_directory_letter_is_folded_and_upper_case(spark):
     got = {r["player_id"]: (r["letter"], r["position"]) for r in reports.player_directory(ps).collect()}
     assert got[1][0] == "E" and got[2][0] == "E" and got[3][0] == "Ø"
     assert sorted(v[1] for k, v in got.items() if v[0] == "E") == [1, 2]
+
+
+def test_plans_have_no_cross_joins_and_scans_are_pruned(spark, sf0001):
+    from hoopspark.plans import registry
+    for name in ["team_form", "game_features_imputed", "carryover_histogram", "leaderboard", "player_directory",
+                 "baseline_scores", "cv_folds", "similar_players", "win_model_knn", "matchup_features"]:
+        df = registry.QUERIES[name](spark, sf0001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
+    plan = registry.QUERIES["team_form"](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "FG3A" not in scan and "VIDEO_AVAILABLE" not in scan
