@@ -23,12 +23,15 @@ CALIBRATION_BINS = 8
 FOLDS = 5
 
 
-def holdout_split(imputed: DataFrame, test_season: str | None = None) -> DataFrame:
+def holdout_split(imputed: DataFrame, test_season: str | None = None, past_only: bool = False) -> DataFrame:
     """Split labelled games into one held-out test season and training seasons.
 
-    The default test season is the greatest one.  Raises ``ValueError`` for
-    fewer than 2 seasons, an unknown test season, or a test season whose
-    labels are all equal; the check reads one row per season.
+    The default test season is the greatest one, and every other season
+    trains, later ones included.  With ``past_only`` only seasons before the
+    test season train and later ones are left out, so a model never learns
+    from the future.  Raises ``ValueError`` for fewer than 2 seasons, an
+    unknown test season, a test season whose labels are all equal, or (with
+    ``past_only``) no earlier season; the check reads one row per season.
     """
     labelled = imputed.filter(F.col("home_win").isNotNull())
     per_season = labelled.groupBy("season").agg(
@@ -42,6 +45,10 @@ def holdout_split(imputed: DataFrame, test_season: str | None = None) -> DataFra
         raise ValueError(f"test season {test!r} has no labelled games")
     if stats[test]["lo"] == stats[test]["hi"]:
         raise ValueError(f"test season {test!r} has only one class")
+    if past_only and not any(s < test for s in stats):
+        raise ValueError(f"no season before {test!r} to train on")
+    if past_only:
+        labelled = labelled.filter(F.col("season") <= F.lit(test))
     split = F.when(F.col("season") == F.lit(test), F.lit("test")).otherwise(F.lit("train"))
     return labelled.select("game_id", "season", split.alias("split"), "home_win")
 

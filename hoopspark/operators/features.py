@@ -252,13 +252,18 @@ def game_features(team_form_rows: DataFrame, carryover: DataFrame, min_game_num:
     )
 
 
-def impute_carryover(features: DataFrame) -> DataFrame:
-    """Fill NULL carryover with that column's mean over all rows.
-
-    The two means come from one global aggregate used as a scalar subquery,
-    so no join is needed.  A column with no values stays NULL.
+def impute_carryover(features: DataFrame, mean_rows: DataFrame | None = None) -> DataFrame:
+    """Fill NULL carryover with that column's mean.
+
+    By default the means are over all rows (every season, the test season
+    included).  Pass ``mean_rows`` (a DataFrame with ``game_id``, such as the
+    training rows of a split) to take the means over those games only, so no
+    held-out game informs the fill.  The two means come from one aggregate
+    used as a scalar subquery, so no join is needed.  A column with no values
+    stays NULL.
     """
-    means = features.agg(
+    basis = features if mean_rows is None else features.join(mean_rows.select("game_id").distinct(), "game_id", "left_semi")
+    means = basis.agg(
         F.struct(F.avg("home_roster_carryover").alias("h"), F.avg("away_roster_carryover").alias("a"))
     ).scalar()
     cols = []

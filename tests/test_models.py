@@ -96,3 +96,22 @@ def test_saved_model_scores_identically_and_missing_loads_as_nothing(spark, tmp_
     b = models.score(loaded, imputed).toPandas().set_index("game_id")["p"]
     assert (a.sort_index() == b.sort_index()).all()
     assert models.load_model(spark, str(tmp_path / "nothing")) is None
+
+
+def test_past_only_split_and_train_only_imputation(spark):
+    from hoopspark.operators.features import impute_carryover
+    rows = [("a", "1997-98", 1, None), ("b", "1998-99", 0, 0.2), ("c", "1999-00", 1, 0.4), ("d", "1998-99", 1, 1.0),
+            ("e", "1999-00", 0, None)]
+    df = spark.createDataFrame(rows, "game_id string, season string, home_win int, home_roster_carryover double")
+    df = df.withColumn("away_roster_carryover", F.col("home_roster_carryover"))
+    split = evaluation.holdout_split(df, "1998-99", past_only=True)
+    got = {r["game_id"]: r["split"] for r in split.collect()}
+    assert got == {"a": "train", "b": "test", "d": "test"}
+    with pytest.raises(ValueError):
+        evaluation.holdout_split(df, "1997-98", past_only=True)
+    full = {r["game_id"]: r["home_roster_carryover"] for r in impute_carryover(df).collect()}
+    assert abs(full["a"] - (0.2 + 0.4 + 1.0) / 3) < 1e-15
+    train_rows = split.filter("split = 'train'").union(
+        spark.createDataFrame([("c", "1999-00", "train", 1)], split.schema))
+    only = {r["game_id"]: r["home_roster_carryover"] for r in impute_carryover(df, train_rows).collect()}
+    assert only["a"] == 0.4 and only["e"] == 0.4 and only["b"] == 0.2
