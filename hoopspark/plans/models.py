@@ -23,11 +23,13 @@ from hoopspark.sources.tables import read_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputed per-game feature table, checkpointed (eagerly) into the shared folder."""
     checkpoint_root(spark)
     return game_features_imputed(spark, data_dir).checkpoint(eager=True)
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The default holdout split and the checkpointed feature table it was made from."""
     imputed = _features(spark, data_dir)
     return evaluation.holdout_split(imputed), imputed
 
