@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopspark.operators import cleaning, features, views
+from hoopspark.session import checkpoint_root
 from hoopspark.sources.tables import read_table
 
 
@@ -55,8 +56,14 @@ def game_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_features_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Game features with missing carryover filled by column means."""
-    return features.impute_carryover(game_features(spark, data_dir))
+    """Game features with missing carryover filled by column means.
+
+    The game features are checkpointed into the shared folder first, so the
+    means (a scalar subquery) and the rows read the same stored table
+    instead of computing the form pipeline twice.
+    """
+    checkpoint_root(spark)
+    return features.impute_carryover(game_features(spark, data_dir).checkpoint(eager=True))
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
