@@ -3,10 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hoopspark.llm import simhash
+from hoopspark.llm import lines, passages, simhash
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition measures of every document and whether it is kept."""
+    return lines.line_quality(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier document, and a digest of the others."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    changed = passages.repeated_passages(docs)
+    left = passages.word_digests(changed).select("doc_id", F.col("sha256").alias("left_sha256"))
+    left = changed.select("doc_id", "n_removed").join(left, "doc_id")
+    return passages.word_digests(docs).join(left, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("left_sha256", "sha256").alias("kept_sha256"),
+    )
