@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopspark.llm import lines, passages, simhash
+from hoopspark.llm import benchmarks, chat, licenses, lines, packing, passages, simhash
+
+
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +35,24 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("left_sha256", "sha256").alias("kept_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences."""
+    return packing.pack(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file())
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    return licenses.license_summary(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain test items of the benchmark table."""
+    docs, items = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return benchmarks.benchmark_leaks(docs, items)
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training sample for each of its participants."""
+    return chat.speaker_perspectives(spark.read.parquet(f"{data_dir}/conversations.parquet"))

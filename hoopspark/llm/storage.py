@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of a few numbers each that every executor can hold.
+BROADCAST_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,3 +33,9 @@ def stored(frame: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Store ``frame``; mark it for broadcasting if its counted rows allow it, else leave the join to shuffle."""
+    frame = stored(frame)
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
