@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopspark.llm import benchmarks, chat, licenses, lines, packing, passages, simhash
+from hoopspark.llm import articles, benchmarks, chat, languages, licenses, lines, packing, passages, quality, simhash
 
 
 def tokenizer_file() -> str:
@@ -56,3 +56,22 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training sample for each of its participants."""
     return chat.speaker_perspectives(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = languages.predict_languages(docs, languages.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return articles.extract_articles(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality and toxicity of every document, learned from the label table."""
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return quality.score_quality(docs, quality.fit_quality(docs, labels))

@@ -59,14 +59,18 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
 
 
 class Chunk:
-    """Texts of a few documents side by side, with the place of every word."""
+    """Texts of a few documents side by side, with the place of every word.
 
-    def __init__(self, texts: pa.Array):
+    With a ``table``, words are read from the bytes as it maps them.
+    """
+
+    def __init__(self, texts: pa.Array, table: np.ndarray | None = None):
         texts = texts.cast(pa.large_string()).fill_null("")
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
         data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
-        self.data = data[bounds[0] : bounds[-1]]
+        self.raw = data[bounds[0] : bounds[-1]]
+        self.data = self.raw if table is None else table[self.raw]
         #: Byte offsets of the documents; one more than documents.
         self.bounds = bounds - bounds[0]
         inside = ~IS_SPACE[self.data]
@@ -107,12 +111,12 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, Chunk]]:
+def chunks(batch: pa.RecordBatch, text: str, table: np.ndarray | None = None) -> Iterator[tuple[pa.RecordBatch, Chunk]]:
     """Split a batch so that each part holds about ``CHUNK_BYTES`` of text at most."""
     column = batch.column(batch.schema.get_field_index(text)).cast(pa.large_string())
     ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + CHUNK_BYTES, side="right")) - 1)
-        yield batch.slice(at, to - at), Chunk(column.slice(at, to - at))
+        yield batch.slice(at, to - at), Chunk(column.slice(at, to - at), table)
         at = to
