@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +20,8 @@ from tokenizers import Tokenizer
 
 from hoopspark.llm.storage import stored
 
-#: Words whose ids a worker remembers.
-CACHED_WORDS = 300_000
-#: White space that ends a word for every tokenizer that drops it.
-SPACES = str.maketrans("\n\r\t", "   ")
+#: Words whose ids a worker remembers at least; it may hold twice as many for a while.
+CACHED_WORDS = 400_000
 
 
 def cut_lengths(n: int, capacity: int, slack: int = 16) -> list[int]:
@@ -43,26 +43,51 @@ def cut_lengths(n: int, capacity: int, slack: int = 16) -> list[int]:
 
 
 class WordTokenizer:
-    """Ids of whole texts, for tokenizers that treat the words between white space one by one."""
+    """Ids of whole texts, for tokenizers that lower case and treat the words between white space one by one."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _missing(self, words: set[str]) -> set[str]:
+        """The words without ids, after a look at those put aside."""
+        new = words.difference(self.known)
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        return new.difference(self.known)
+
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of new words; a full stop or comma after a Latin letter is a token of its own."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        words = self._missing(words)
+        marked = [word for word in words if word[-1:] in (".", ",") and word[-2:-1].isalpha() and word[-2] < "\u0250"]
+        new = list(self._missing(words.difference(marked).union((word[:-1] for word in marked), ".,")))
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ids = np.array(list(chain.from_iterable(found)), "<u4").tobytes()
+            ends = [4 * n for n in accumulate(map(len, found))]
+            self.known.update(zip(part, (ids[lo:hi] for lo, hi in zip([0, *ends], ends))))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The little-endian 32-bit ids of each text."""
-        words = [text.translate(SPACES).split(" ") for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set().union(*words))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        words = []
+        for text in texts:
+            if "<|" not in text:  # names of special tokens depend on letter case
+                text = text.replace("Σ", "σ").lower()
+            words.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
+        self._learn(set().union(*words))
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, with the words it has learned."""
+    return WordTokenizer(definition)
+
+
 def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
     """One row per piece; ``worker`` and ``nth`` number the pieces of a class (``places``) within a task."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, places int, worker int, nth long"
@@ -71,7 +96,7 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> Dat
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        tokenizer, worker, seen = WordTokenizer(definition), TaskContext.get().partitionId(), {}
+        tokenizer, worker, seen = _tokenizer(definition), TaskContext.get().partitionId(), {}
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
@@ -112,7 +137,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int =
     """Pack all documents into sequences of ``capacity`` tokens or fewer.
 
     ``docs`` needs ``doc_id`` and ``text``; a null text is empty, and every document ends
-    with ``end_id``. The tokenizer file is read on the driver and sent along; it must drop white space and never join words across it.
+    with ``end_id``. The tokenizer file is read on the driver and sent along; it must
+    lower case, drop white space and never join words across it.
 
     A piece of a length between ``capacity / (k + 1)`` and ``capacity / k`` belongs to class
     ``k``, and a sequence takes exactly ``k`` pieces of one class. Documents are cut so that
