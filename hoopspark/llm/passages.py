@@ -138,7 +138,8 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         longer = _repeated(_candidates(live, window, length, shorter))
         live = stored(live.drop("anchors").join(longer, "doc_id"))
     places = stored(_places(live, window, lengths[-2]))
-    origin = places.groupBy("words").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
+    # Stored, so that the join reads it by a shuffle of its own and Spark can split passages that very many documents share.
+    origin = stored(places.groupBy("words").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi"))
     later = places.join(origin, "words").where("doc_id > lo")
     later = later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     cut = _cut(live.select("doc_id", "text").join(later, "doc_id"), window)
