@@ -1,16 +1,17 @@
 """Column expressions: portable rounding, accent folding and season labels.
 
-All of these are built-in Spark expressions, so they stay inside whole-stage
-code generation; none is a Python UDF.
+Built-in Spark expressions, which stay inside whole-stage code generation,
+except for the folding of names.
 """
 
 from __future__ import annotations
 
-import functools
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 ColumnOrName = Column | str
 
@@ -42,45 +43,22 @@ def win_int(is_win: ColumnOrName) -> Column:
     return F.when(_col(is_win), F.lit(1)).otherwise(F.lit(0))
 
 
-@functools.lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str]:
-    """Precomposed characters and their base letters, from Unicode data.
+def fold_text(s: str) -> str:
+    """Case- and accent-insensitive form of a name: decomposed, without combining marks, in lower case.
 
-    Every code point of the Basic Multilingual Plane whose canonical
-    decomposition is one base character followed only by combining marks maps
-    to that base character.  Letters without a decomposition (such as o with
-    stroke, d with stroke, l with stroke or sharp s) are not in the table and
-    stay as they are.
+    Letters without a decomposition (such as o with stroke or sharp s) stay as they are.
     """
-    src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
-        ch = chr(cp)
-        nfd = unicodedata.normalize("NFD", ch)
-        if nfd == ch:
-            continue
-        base = "".join(c for c in nfd if not unicodedata.combining(c))
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
-
+    return "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.category(c).startswith("M")).lower()
 
-def fold(c: ColumnOrName) -> Column:
-    """Case- and accent-insensitive form of a name.
 
-    Equivalent to canonical decomposition, removal of combining marks and
-    lower-casing: precomposed letters are mapped to their base letter with
-    ``translate``, marks already in decomposed form are removed with a
-    ``\\p{M}`` regular expression, and the result is lower-cased.
-    """
-    src, dst = _fold_table()
-    return F.lower(F.regexp_replace(F.translate(_col(c), src, dst), r"\p{M}", ""))
+@F.pandas_udf(StringType())
+def _fold(names: pd.Series) -> pd.Series:
+    return names.map(fold_text, na_action="ignore")
 
 
-def fold_text(s: str) -> str:
-    """The same folding for a Python string (used on scalar arguments)."""
-    nfd = unicodedata.normalize("NFD", s)
-    return "".join(ch for ch in nfd if not unicodedata.combining(ch)).lower()
+def fold(c: ColumnOrName) -> Column:
+    """``fold_text`` of a column; Spark has no function for canonical decomposition."""
+    return _fold(_col(c))
 
 
 def next_season(c: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@ game-by-game validation of the current game logs."""
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ def warehouse_audit(tables: dict[str, DataFrame | None]) -> DataFrame:
     ``tables`` maps each of the seven table names to its DataFrame, or to
     None when the table is absent.  Rules over an absent table count 0.
     """
-    spark = next(t for t in tables.values() if t is not None).sparkSession
+    spark = SparkSession.active()
 
     def const(rule: str, n: int) -> DataFrame:
         return spark.createDataFrame([(rule, n)], "rule string, violations long")

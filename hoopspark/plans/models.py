@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hoopspark.operators import evaluation, matchups, models, tuning
 from hoopspark.plans.core import current_form, game_features_imputed, team_season
 from hoopspark.session import checkpoint_root, work_dir
+from hoopspark.sources.paths import children
 from hoopspark.sources.tables import read_table
 
 
@@ -87,9 +88,14 @@ def calibration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_dir_for(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding the versions of the win model trained on ``data_dir``."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "hoopspark", "win-model", key)
+    """Folder holding the versions of the win model trained on ``data_dir``.
+
+    ``spark.hoopspark.modelDir`` names the folder for all models. It must outlive the
+    session; without that setting it is in the session's warehouse.
+    """
+    key = hashlib.sha1(data_dir.removeprefix("file://").rstrip("/").encode("utf-8")).hexdigest()[:16]
+    root = spark.conf.get("spark.hoopspark.modelDir", None) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "win-models")
+    return os.path.join(root, key)
 
 
 def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,28 +111,13 @@ def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_win_model(spark: SparkSession, data_dir: str):
-    """The newest model saved by ``win_model_training`` for this data.
-
-    Trains one first when no version is saved yet.
-    """
+    """The newest model saved by ``win_model_training`` for this data; an error if there is none."""
     base = model_dir_for(spark, data_dir)
-
-    def newest():
-        if not os.path.isdir(base):
-            return None
-        for name in sorted((n for n in os.listdir(base) if n.startswith("v=")), reverse=True):
-            loaded = models.load_model(spark, os.path.join(base, name))
-            if loaded is not None:
-                return loaded
-        return None
-
-    loaded = newest()
-    if loaded is None:
-        win_model_training(spark, data_dir)
-        loaded = newest()
-    if loaded is None:
-        raise RuntimeError(f"no saved win model under {base}")
-    return loaded
+    for name in reversed([n for n in children(base) if n.startswith("v=")]):
+        loaded = models.load_model(spark, os.path.join(base, name))
+        if loaded is not None:
+            return loaded
+    raise RuntimeError(f"no saved win model under {base}; run win_model_training first")
 
 
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +155,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every game with the chosen model, save and reload it, score again."""
-    imputed = _features(spark, data_dir)
-    model, record = saved_win_model(spark, data_dir)
-    before = models.score(model, imputed).select("game_id", F.col("p").alias("p_before"))
+    """Train and save a model; score every game with it as it was in memory and as it is read back."""
+    split, imputed = _split(spark, data_dir)
     path = work_dir(spark, "win-model-copy")
-    models.save_model(model, record, path)
+    _, model = models.train_win_model(split, imputed, path)
+    before = models.score(model, imputed).select("game_id", F.col("p").alias("p_before"))
     loaded, rec2 = models.load_model(spark, path)
     after = models.score(loaded, imputed).select("game_id", F.col("p").alias("p_after"))
     j = before.join(after, "game_id")

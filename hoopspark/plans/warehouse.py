@@ -11,6 +11,7 @@ from hoopspark.operators import cleaning, quality
 from hoopspark.plans.core import game_features_imputed, player_season, team_game, team_season
 from hoopspark.session import work_dir
 from hoopspark.sources.export import write_json_lines
+from hoopspark.sources.paths import exists
 from hoopspark.sources.schemas import SCHEMAS
 from hoopspark.sources.tables import read_table, table_path
 from hoopspark.sources.warehouse import load_warehouse
@@ -112,7 +113,7 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {}
     for name in SCHEMAS:
         path = table_path(data_dir, name)
-        tables[name] = read_table(spark, data_dir, name) if os.path.exists(path) else None
+        tables[name] = read_table(spark, data_dir, name) if exists(path) else None
     return quality.warehouse_audit(tables)
 
 

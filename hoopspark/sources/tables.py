@@ -12,15 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopspark.sources.paths import exists
 from hoopspark.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir``."""
     plain = os.path.join(data_dir, name)
-    if os.path.isdir(plain) and not os.path.exists(plain + ".parquet"):
-        return plain
-    return plain + ".parquet"
+    return plain if not exists(plain + ".parquet") and exists(plain) else plain + ".parquet"
 
 
 def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -26,7 +26,6 @@ written by the same run is removed after it has been applied.
 from __future__ import annotations
 
 import os
-import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +34,7 @@ from pyspark.sql import functions as F
 from hoopspark.functions import rnd, safe_div
 from hoopspark.operators.cleaning import latest_rows, lower_columns
 from hoopspark.operators.features import team_form
+from hoopspark.sources.paths import children, exists, remove
 from hoopspark.sources.schemas import GAME_LOGS
 
 TEAM_BUCKETS = 16
@@ -44,7 +44,7 @@ FEED_COLUMNS = [f.name.lower() for f in GAME_LOGS.fields]
 
 def _write_parts(df: DataFrame, path: str) -> None:
     (
-        df.repartition(*PARTS)
+        df.hint("rebalance", *PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTS)
@@ -54,7 +54,7 @@ def _write_parts(df: DataFrame, path: str) -> None:
 
 def _read_parts(spark: SparkSession, path: str, parts: DataFrame) -> DataFrame | None:
     """Stored rows of the touched partitions, or None when nothing is stored yet."""
-    if not os.path.isdir(path):
+    if not exists(path):
         return None
     stored = spark.read.parquet(path)
     return stored.join(F.broadcast(parts), PARTS, "left_semi")
@@ -94,11 +94,9 @@ def form_rows(current: DataFrame) -> DataFrame:
 
 def _complete_attempt(batch_dir: str) -> str | None:
     """A fully written snapshot of this batch from an earlier attempt, if any."""
-    if not os.path.isdir(batch_dir):
-        return None
-    for name in sorted(os.listdir(batch_dir)):
+    for name in children(batch_dir):
         path = os.path.join(batch_dir, name)
-        if os.path.exists(os.path.join(path, "_SUCCESS")):
+        if exists(os.path.join(path, "_SUCCESS")):
             return path
     return None
 
@@ -130,7 +128,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     if "standings" in derived:
         _write_parts(standings_rows(current), os.path.join(root, "standings"))
     if made_here:
-        shutil.rmtree(staged, ignore_errors=True)
+        remove(staged)
 
 
 def run_game_log_stream(spark: SparkSession, landing_dir: str, root: str, derived: tuple[str, ...] = ("form", "standings"),
