@@ -354,3 +354,53 @@ def rest_impact(game_features: DataFrame) -> DataFrame:
     return labelled.groupBy(diff).agg(
         F.count(F.lit(1)).alias("games"), F.avg("home_win").alias("home_win_rate")
     )
+
+
+def career_arcs(player_season: DataFrame) -> DataFrame:
+    """Each player's peak scoring season and the rise from the season before it.
+
+    The earliest season wins a tie.  The season before is the player's previous one with a row,
+    however many years lie between; it is NULL if the career began with the peak.
+    """
+    before = Window.partitionBy("player_id").orderBy("season")
+    rows = player_season.select(
+        "player_id", "player_name", "season", "pts_pg",
+        F.lag("season").over(before).alias("previous_season"), F.lag("pts_pg").over(before).alias("previous_pts_pg"),
+        (-F.row_number().over(before)).alias("earliness"),
+    )
+    peak = F.max_by(F.struct("season", "pts_pg", "previous_season", "previous_pts_pg"), F.struct("pts_pg", "earliness"))
+    return rows.groupBy("player_id").agg(F.max_by("player_name", "season").alias("player_name"), peak.alias("peak")).select(
+        "player_id", "player_name", F.col("peak.season").alias("peak_season"), F.col("peak.pts_pg").alias("peak_pts_pg"),
+        "peak.previous_season", (F.col("peak.pts_pg") - F.col("peak.previous_pts_pg")).alias("change"),
+    )
+
+
+def team_efficiency(latest_logs: DataFrame) -> DataFrame:
+    """Efficiency ratings, pace and shooting of every club and season, from box scores.
+
+    A game counts if both sides have a row with all box-score figures needed.  Possessions are
+    shots not rebounded by the shooter, plus turnovers and the free throws that end one.
+    """
+    needed = ["pts", "fgm", "fga", "fg3m", "fta", "oreb", "tov"]
+    possessions = F.col("fga") - F.col("oreb") + F.col("tov") + 0.44 * F.col("fta")
+    side = F.struct("team_id", "season", "pts", "fgm", "fga", "fg3m", "fta", possessions.alias("poss"))
+    complete = F.lit(True)
+    for figure in needed:
+        complete = complete & F.col(figure).isNotNull()
+    games = latest_logs.groupBy("game_id").agg(
+        F.count("*").alias("sides"), F.count_if(complete).alias("complete"),
+        F.min_by(side, "team_id").alias("a"), F.max_by(side, "team_id").alias("b"),
+    ).where("sides = 2 AND complete = 2")
+    both = F.array(F.struct(F.col("a").alias("own"), F.col("b").alias("other")), F.struct(F.col("b").alias("own"), F.col("a").alias("other")))
+    rows = games.select(F.explode(both).alias("game")).select("game.own.*", F.col("game.other.pts").alias("other_pts"), F.col("game.other.poss").alias("other_poss"))
+    total = {c: F.sum(c) for c in ("pts", "fgm", "fga", "fg3m", "fta", "poss", "other_pts", "other_poss")}
+    rated = rows.groupBy("team_id", "season").agg(
+        F.count("*").alias("games"),
+        safe_div(100 * total["pts"], total["poss"]).alias("off_rating"),
+        safe_div(100 * total["other_pts"], total["other_poss"]).alias("def_rating"),
+        (total["poss"] / F.count("*")).alias("pace"),
+        safe_div(total["fgm"] + 0.5 * total["fg3m"], total["fga"]).alias("efg_pct"),
+        safe_div(total["pts"], 2 * (total["fga"] + 0.44 * total["fta"])).alias("ts_pct"),
+    )
+    net = (F.col("off_rating") - F.col("def_rating")).alias("net_rating")
+    return rated.select("team_id", "season", "games", "off_rating", "def_rating", net, "pace", "efg_pct", "ts_pct")

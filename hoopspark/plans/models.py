@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopspark.operators import evaluation, matchups, models, tuning
-from hoopspark.plans.core import current_form, game_features_imputed, team_season
+from hoopspark.plans.core import current_form, game_features, game_features_imputed, team_season
+from hoopspark.plans.warehouse import build_views
 from hoopspark.session import checkpoint_root, work_dir
 from hoopspark.sources.paths import children
 from hoopspark.sources.tables import read_table
+from hoopspark.sources.warehouse import load_warehouse
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +112,27 @@ def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.training_summary(spark, record)
 
 
+def game_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, republish the views and forecast every game without a result.
+
+    Uses the newest saved win model and trains one only if there is none.
+    """
+    stored = work_dir(spark, "warehouse")
+    load_warehouse(spark, data_dir, stored)
+    build_views(spark, stored)
+    games = game_features(spark, stored).checkpoint()
+    try:
+        model, record = saved_win_model(spark, data_dir)
+    except NoSavedModel:
+        win_model_training(spark, data_dir)
+        model, record = saved_win_model(spark, data_dir)
+    return matchups.forecast_open_games(games, model, record)
+
+
+class NoSavedModel(RuntimeError):
+    """Scoring was asked for before any training."""
+
+
 def saved_win_model(spark: SparkSession, data_dir: str):
     """The newest model saved by ``win_model_training`` for this data; an error if there is none."""
     base = model_dir_for(spark, data_dir)
@@ -117,7 +140,7 @@ def saved_win_model(spark: SparkSession, data_dir: str):
         loaded = models.load_model(spark, os.path.join(base, name))
         if loaded is not None:
             return loaded
-    raise RuntimeError(f"no saved win model under {base}; run win_model_training first")
+    raise NoSavedModel(f"no saved win model under {base}; run win_model_training first")
 
 
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,3 +209,8 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     split, imputed = _split(spark, data_dir)
     folds = evaluation.cv_folds(split, imputed)
     return tuning.grid_search(split, imputed, folds)
+
+
+def win_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic win model on every season, each time trained only on the seasons before."""
+    return tuning.backtest(game_features(spark, data_dir))

@@ -29,6 +29,8 @@ QUERIES = {
     "player_search": reports.player_search,
     "player_directory": reports.player_directory,
     "player_latest": reports.player_latest,
+    "player_career_arcs": reports.player_career_arcs,
+    "team_efficiency": reports.team_efficiency,
     "team_improvement": reports.team_improvement,
     "player_comparison": reports.player_comparison,
     "efficient_scorers": reports.efficient_scorers,
@@ -66,6 +68,8 @@ QUERIES = {
     "matchup_features": models.matchup_features,
     "predict_matchups": models.predict_matchups,
     "grid_search": models.grid_search,
+    "win_model_backtest": models.win_model_backtest,
+    "game_day_forecast": models.game_day_forecast,
     "warehouse_load": warehouse.warehouse_load,
     "metrics_build": warehouse.metrics_build,
     "sql_preview": warehouse.sql_preview,

@@ -129,3 +129,13 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def rest_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home win rate by rest-day difference."""
     return reports.rest_impact(game_features(spark, data_dir))
+
+
+def player_career_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's peak scoring season and the rise from the season before."""
+    return reports.career_arcs(player_season(spark, data_dir))
+
+
+def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Efficiency, pace and shooting of every club and season from box scores."""
+    return reports.team_efficiency(cleaning.game_log_latest(read_table(spark, data_dir, "game_logs")))
