@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopspark.llm.storage import stored
+from hoopspark.llm.storage import broadcast_if_small, stored
 from hoopspark.llm.words import Chunk, chunks, mix, range_hashes, window_hashes
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -114,7 +114,8 @@ def line_quality(
     measured = stored(_measured(docs, host))
     sizes = measured.groupBy("host", "same").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("n"))
     limits = sizes.select("host", F.greatest(F.lit(least_documents), F.floor(F.col("n") * share)).cast("int").alias("most"))
-    lines = measured.join(limits, "host").select(
+    # Broadcast, so that a host with very many documents is not gathered in one task.
+    lines = measured.join(broadcast_if_small(limits), "host").select(
         "doc_id", "host", "same", "most", F.explode(F.arrays_zip("keys", "sizes", "numbers")).alias("line")
     ).select("doc_id", "same", "most", F.xxhash64("host", "line.keys").alias("key"), "line.sizes", "line.numbers")
     once = lines.groupBy("key", "same").agg(F.min("doc_id").alias("first"), F.max("most").alias("most"))
