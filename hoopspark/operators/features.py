@@ -11,10 +11,11 @@ running sums are built in two levels whose partitions stay small:
 2. a window over one team-day numbers its games by ``game_id``.
 
 Position and cumulative sums follow by addition.  The ten-game frame is the
-difference of cumulative sums at positions ``p - 1`` and ``p - 11``, fetched
-by an equi-join on ``(team_id, season, position)``, whose keys are unique and
-spread evenly however large one team-season is.  Sums are of integers, so
-the result is exact and equals a windowed average.
+difference of cumulative sums at positions ``p - 1`` and ``p - 11``: each game
+hands its sums on to the position eleven games later, and one aggregation on
+``(team_id, season, position)`` brings both together.  Its groups have two rows
+at most, however large one team-season is, and the games are read once.  Sums
+are of integers, so the result is exact and equals a windowed average.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ def game_sequence(team_game: DataFrame) -> DataFrame:
 
     Output: the team_game columns plus ``pos`` (1-based game number),
     inclusive running sums ``cw`` (wins), ``ps`` (plus-minus, NULL as 0) and
-    ``pc`` (non-NULL plus-minus count), and ``prev_date`` (date of the
-    previous game of the season, NULL for the opener).
+    ``pc`` (non-NULL plus-minus count), ``prev_date`` (date of the previous
+    game of the season, NULL for the opener) and ``games`` (the team's number
+    of games in the season).
     """
     g = team_game.withColumn("_w", win_int("is_win")).withColumn(
         "_ps", F.coalesce(F.col("plus_minus"), F.lit(0))
@@ -69,6 +71,7 @@ def game_sequence(team_game: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_dps").over(before), F.lit(0)).alias("_ps0"),
         F.coalesce(F.sum("_dpc").over(before), F.lit(0)).alias("_pc0"),
         F.lag("game_date").over(by_day).alias("_prev_day"),
+        F.sum("_dn").over(Window.partitionBy("team_id", "season")).alias("games"),
     )
 
     in_day = Window.partitionBy(*day_keys).orderBy("game_id")
@@ -88,18 +91,7 @@ def game_sequence(team_game: DataFrame) -> DataFrame:
         (F.col("_ps0") + F.col("_lps")).cast("long").alias("ps"),
         (F.col("_pc0") + F.col("_lpc")).cast("long").alias("pc"),
         F.when(F.col("_rn") == 1, F.col("_prev_day")).otherwise(F.col("game_date")).alias("prev_date"),
-    )
-
-
-def _sums_at(seq: DataFrame, shift: int, prefix: str) -> DataFrame:
-    """Running sums of each row keyed by the position ``shift`` games later."""
-    return seq.select(
-        "team_id",
-        "season",
-        (F.col("pos") + F.lit(shift)).alias("pos"),
-        F.col("cw").alias(f"{prefix}cw"),
-        F.col("ps").alias(f"{prefix}ps"),
-        F.col("pc").alias(f"{prefix}pc"),
+        "games",
     )
 
 
@@ -115,8 +107,16 @@ def team_form(team_game: DataFrame, window: int = FORM_WINDOW, opener_rest: int
     the opener.
     """
     seq = game_sequence(team_game)
-    back = _sums_at(seq, window + 1, "b_")
-    j = seq.join(back, ["team_id", "season", "pos"], "left")
+    game = F.struct("game_id", "game_date", "team", "is_home", "is_win", "plus_minus", "prev_date", "cw", "ps", "pc")
+    later = F.col("pos") + F.lit(window + 1)
+    places = F.array(
+        F.struct("pos", game.alias("game"), *(F.lit(None).cast("long").alias(f"b_{c}") for c in ("cw", "ps", "pc"))),
+        F.struct(later.alias("pos"), F.lit(None).alias("game"), *(F.col(c).alias(f"b_{c}") for c in ("cw", "ps", "pc"))),
+    )
+    handed_on = seq.select("team_id", "season", F.inline(F.filter(places, lambda p: p["pos"] <= F.col("games"))))
+    j = handed_on.groupBy("team_id", "season", "pos").agg(
+        F.max("game").alias("game"), *(F.max(f"b_{c}").alias(f"b_{c}") for c in ("cw", "ps", "pc"))
+    ).select("team_id", "season", "pos", "game.*", "b_cw", "b_ps", "b_pc")
     prev_cw = F.col("cw") - win_int("is_win")
     prev_ps = F.col("ps") - F.coalesce(F.col("plus_minus"), F.lit(0))
     prev_pc = F.col("pc") - F.col("plus_minus").isNotNull().cast("long")
@@ -149,12 +149,15 @@ def current_form(team_game: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     whole season ``season_win_pct`` (3 decimals) and ``games``.  ``team`` is
     the abbreviation on the newest game.
     """
-    seq = game_sequence(team_game)
-    last = seq.groupBy("team_id").agg(
-        F.max(F.struct("season", "pos", "cw", "ps", "pc", "team")).alias("r")
-    ).select("team_id", "r.*")
-    back = _sums_at(seq, window, "b_")
-    j = last.join(back, ["team_id", "season", "pos"], "left")
+    # Two games tell a season's form: the newest, and the one just before the frame.
+    ends = game_sequence(team_game).where(F.col("pos").isin(F.col("games"), F.col("games") - F.lit(window)))
+    sums = F.struct("pos", "cw", "ps", "pc", "team")
+    seasons = ends.groupBy("team_id", "season").agg(F.max(sums).alias("last"), F.min(sums).alias("before"))
+    latest = seasons.groupBy("team_id").agg(F.max(F.struct("season", "last", "before")).alias("r"))
+    has_before = F.col("r.before.pos") < F.col("r.last.pos")
+    j = latest.select(
+        "team_id", "r.season", "r.last.*", *(F.when(has_before, F.col(f"r.before.{c}")).alias(f"b_{c}") for c in ("cw", "ps", "pc"))
+    )
     b_cw = F.coalesce(F.col("b_cw"), F.lit(0))
     b_ps = F.coalesce(F.col("b_ps"), F.lit(0))
     b_pc = F.coalesce(F.col("b_pc"), F.lit(0))
