@@ -98,6 +98,24 @@ def test_neighbours_never_list_the_target_and_stay_in_range(spark, sf0001):
         assert sims == sorted(sims, reverse=True) and len(lst) <= 5
 
 
+def test_approximate_peers_find_nine_in_ten_with_a_fraction_of_the_pairs(spark):
+    rng = np.random.default_rng(3)
+    # Statistics of players go together: a few traits explain most of them.
+    mixed = np.linalg.qr(rng.normal(size=(len(FEATS), len(FEATS))))[0]
+    vals = rng.normal(size=(1500, len(FEATS))) @ np.diag(0.75 ** np.arange(len(FEATS))) @ mixed
+    ps = _ps(spark, [_row(i, **dict(zip(FEATS, map(float, v)))) | {"min_pg": 20.0 + float(v[0])} for i, v in enumerate(vals)])
+
+    def peers(df):
+        return {(r["target_id"], r["player_id"]) for r in df.collect()}
+
+    exact = peers(similarity.similar_players(ps))
+    assert peers(similarity.similar_players_approx(ps)) == exact
+    near = peers(similarity.similar_players_approx(ps, bucket_rows=64))
+    assert len(near) == len(exact) and len(near & exact) >= 0.9 * len(exact)
+    buckets = similarity.direction_buckets(similarity.profile_zscores(ps), bucket_rows=64).groupBy("table", "bucket").count()
+    assert sum(r["count"] ** 2 for r in buckets.collect()) < 0.8 * 1500**2
+
+
 def test_dossier_neighbours_empty_when_unqualified(spark, sf0001):
     from hoopspark.plans.similarity import scouting_dossier
     from hoopspark.plans.core import player_season
