@@ -37,9 +37,9 @@ def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.player_history(player_season(spark, data_dir))
 
 
-def player_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players of the latest season."""
-    return reports.player_index(player_season(spark, data_dir))
+def player_index(spark: SparkSession, data_dir: str, season: str | None = None) -> DataFrame:
+    """Players of a season (default: latest)."""
+    return reports.player_index(player_season(spark, data_dir), season)
 
 
 def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +47,9 @@ def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.home_away_splits(team_game(spark, data_dir))
 
 
-def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest season's top ten scorers among regulars."""
-    return reports.leaderboard(player_season(spark, data_dir), "pts_pg")
+def leaderboard(spark: SparkSession, data_dir: str, stat: str = "pts_pg", season: str | None = None, limit: int = 10) -> DataFrame:
+    """A season's leaders in one statistic among regulars (default: latest season's top ten scorers)."""
+    return reports.leaderboard(player_season(spark, data_dir), stat, season, limit)
 
 
 def leaderboards_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +57,14 @@ def leaderboards_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.leaderboards_all(player_season(spark, data_dir))
 
 
-def player_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_search(spark: SparkSession, data_dir: str, q: str = SEARCH_EXAMPLE, limit: int = 10) -> DataFrame:
     """Players matching a name fragment, ignoring case and accents."""
-    return reports.player_search(player_season(spark, data_dir), SEARCH_EXAMPLE)
+    return reports.player_search(player_season(spark, data_dir), q, limit)
 
 
-def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest season's players by folded first letter."""
-    return reports.player_directory(player_season(spark, data_dir))
+def player_directory(spark: SparkSession, data_dir: str, season: str | None = None) -> DataFrame:
+    """A season's players by folded first letter (default: latest)."""
+    return reports.player_directory(player_season(spark, data_dir), season)
 
 
 def player_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,18 +72,25 @@ def player_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.player_latest(player_season(spark, data_dir))
 
 
-def team_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teams ranked by season-over-season change in net rating."""
-    return reports.team_improvement(team_season(spark, data_dir))
+def team_improvement(spark: SparkSession, data_dir: str, metric: str = "net_rating") -> DataFrame:
+    """Teams ranked by season-over-season change in a rating (default: net rating)."""
+    return reports.team_improvement(team_season(spark, data_dir), metric)
 
 
-def player_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest season's two leading scorers, side by side.
+def player_comparison(
+    spark: SparkSession, data_dir: str, player_a: int | None = None, player_b: int | None = None, season: str | None = None
+) -> DataFrame:
+    """Two players' season side by side (default: the latest season's two leading scorers).
 
-    The pair is derived from the data by Spark (the top two of the scoring
+    The default pair is derived from the data by Spark (the top two of the scoring
     leaderboard), so the job always compares two real players.
     """
     ps = player_season(spark, data_dir)
+    given = [value is not None for value in (player_a, player_b, season)]
+    if all(given):
+        return reports.player_comparison(ps, player_a, player_b, season)
+    if any(given):
+        raise ValueError("player_a, player_b and season must be given together")
     top2 = reports.leaderboard(ps, "pts_pg", limit=2, min_gp=1)
     pairs = top2.agg(
         F.min_by("player_id", "rank").alias("player_a"),

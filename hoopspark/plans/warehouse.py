@@ -61,9 +61,9 @@ def sql_preview_of(spark: SparkSession, data_dir: str, query: str, rows: int = P
     return df.limit(rows).withColumn("total_rows", total)
 
 
-def sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview of an example analyst question over the views."""
-    return sql_preview_of(spark, data_dir, PREVIEW_EXAMPLE)
+def sql_preview(spark: SparkSession, data_dir: str, query: str = PREVIEW_EXAMPLE, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Preview of an analyst question over the views (default: an example); for trusted SQL only."""
+    return sql_preview_of(spark, data_dir, query, rows)
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
