@@ -110,6 +110,7 @@ def line_quality(
     ``most_repeated`` of them in repeated three-word runs), ``kept`` (not failed, and
     ``least_left`` of the words are left without boilerplate), ``n_boilerplate`` words and
     ``boilerplate``, the numbers of those lines from 0. A null text has no words and fails.
+    A ``doc_id`` names one document; repeated rows of it get equal results.
     """
     measured = stored(_measured(docs, host))
     sizes = measured.groupBy("host", "same").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("n"))
@@ -121,8 +122,11 @@ def line_quality(
     once = lines.groupBy("key", "same").agg(F.min("doc_id").alias("first"), F.max("most").alias("most"))
     counted = once.groupBy("key").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("most").alias("most"))
     common = counted.where("n > most").select("key", "first")
-    gone = lines.join(common, "key").where("doc_id > first").groupBy("doc_id").agg(
-        F.sum("sizes").alias("n_boilerplate"), F.sort_array(F.collect_set("numbers")).alias("boilerplate")
+    # As a set, so that the lines of a document whose row is repeated count once.
+    gone = lines.join(common, "key").where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("numbers", "sizes"))).alias("gone"))
+    gone = gone.select(
+        "doc_id", F.aggregate("gone.sizes", F.lit(0).cast("long"), lambda total, size: total + size).alias("n_boilerplate"),
+        F.col("gone.numbers").alias("boilerplate"),
     )
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("n_boilerplate", F.lit(0))

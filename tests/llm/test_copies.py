@@ -102,6 +102,14 @@ def test_boilerplate_lines_go_from_all_but_the_first_document(corpus):
     assert left[30].text == texts[30].split("\n", 1)[1] and left[30].label == "x"
 
 
+def test_boilerplate_of_a_repeated_row_counts_once(corpus):
+    notice = "accept all cookies now please " * 8
+    docs = corpus([f"{notice}\n{prose(i, 60)}" for i in range(60)])
+    again = docs.where("doc_id = 30")
+    found = lines.line_quality(docs.union(again).union(again)).where("doc_id = 30").collect()
+    assert [(r.n_words, r.n_boilerplate, r.boilerplate, r.kept) for r in found] == [(100, 40, [0], True)] * 3
+
+
 def test_empty_tables(corpus):
     empty = corpus([])
     assert simhash.near_duplicates(empty).isEmpty()
