@@ -93,6 +93,7 @@ def line_quality(
     host: str = "source",
     least_documents: int = 10,
     share: float = 0.005,
+    most_documents: int = 50,
     least_left: float = 0.3,
     least_words: int = 50,
     most_repeated: float = 0.5,
@@ -102,7 +103,8 @@ def line_quality(
     ``docs`` needs ``doc_id``, ``text`` and the ``host`` column; a null host is a host
     of its own. Lines are compared without regard to letter case, digits and spacing.
     A line is boilerplate if more than ``least_documents`` documents and more than
-    ``share`` of the host's documents have it; documents with equal words count once.
+    ``share`` of the host's documents have it, and on a host of any size if more than
+    ``most_documents`` have it; documents with equal words count once.
     It stays in the document with the smallest ``doc_id``, so no text is lost from all.
 
     Returns one row per input row: ``doc_id``, the measures ``n_words, word_chars, n_symbols,
@@ -114,7 +116,7 @@ def line_quality(
     """
     measured = stored(_measured(docs, host))
     sizes = measured.groupBy("host", "same").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("n"))
-    limits = sizes.select("host", F.greatest(F.lit(least_documents), F.floor(F.col("n") * share)).cast("int").alias("most"))
+    limits = sizes.select("host", F.greatest(F.lit(least_documents), F.least(F.lit(most_documents), F.floor(F.col("n") * share))).cast("int").alias("most"))
     # Broadcast, so that a host with very many documents is not gathered in one task.
     lines = measured.join(broadcast_if_small(limits), "host").select(
         "doc_id", "host", "same", "most", F.explode(F.arrays_zip("keys", "sizes", "numbers")).alias("line")

@@ -110,6 +110,12 @@ def test_boilerplate_of_a_repeated_row_counts_once(corpus):
     assert [(r.n_words, r.n_boilerplate, r.boilerplate, r.kept) for r in found] == [(100, 40, [0], True)] * 3
 
 
+def test_boilerplate_of_a_large_host(corpus):
+    docs = corpus([("Subscribe to our letter\n" if i < 60 else "") + "page " + "".join(chr(97 + int(d)) for d in str(i)) for i in range(14_000)])
+    found = lines.line_quality(docs, host="label").where("n_boilerplate > 0").collect()
+    assert {r.doc_id for r in found} == set(range(1, 60)) and {r.n_boilerplate for r in found} == {4}
+
+
 def test_empty_tables(corpus):
     empty = corpus([])
     assert simhash.near_duplicates(empty).isEmpty()
