@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopspark.llm.storage import stored
 from hoopspark.llm.words import Chunk, chunks
 
 TARGETS = ("quality", "toxic")
@@ -20,6 +21,10 @@ FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 KINDS = [np.isin(np.arange(256), list(kind)) for kind in (range(65, 91), range(48, 58), b"!#$%&*|<>{}[]\\^~", b"\n")]
 #: Buckets for the names of sources and languages.
 NAMES = 64
+#: Newton steps of a fit.
+STEPS = 8
+#: Metadata that are numbers; the others are zeros and ones.
+NUMBERS = 4 + len(KINDS)
 
 
 def _content(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +41,7 @@ def _metadata(chunk: Chunk, distinct: np.ndarray, source: pa.Array, lang: pa.Arr
     """Length, shares of character kinds, share of distinct words, source and language of each document."""
     n = len(chunk.bounds) - 1
     size = np.diff(chunk.bounds)
-    out = np.zeros((n, 4 + len(KINDS) + 2 * NAMES), np.float32)
+    out = np.zeros((n, NUMBERS + 2 * NAMES), np.float32)
     words = np.diff(chunk.firsts)
     out[:, 0] = np.log1p(size) / 10
     out[:, 1] = np.bincount(distinct, minlength=n) / np.maximum(words, 1)
@@ -46,20 +51,32 @@ def _metadata(chunk: Chunk, distinct: np.ndarray, source: pa.Array, lang: pa.Arr
         out[:, 4 + i] = np.diff(np.concatenate([[0], np.cumsum(kind[chunk.raw])])[chunk.bounds]) / np.maximum(size, 1)
     for i, names in enumerate((source, lang)):
         buckets = [zlib.crc32((name or "").encode()) % NAMES for name in names.to_pylist()]
-        out[np.arange(n), 4 + len(KINDS) + i * NAMES + np.array(buckets, int)] = 1
+        out[np.arange(n), NUMBERS + i * NAMES + np.array(buckets, int)] = 1
     return out
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 8) -> np.ndarray:
-    """Weights of a logistic regression with the intercept last, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)]).astype(np.float64)
-    w = np.zeros(x.shape[1])
+def _slopes(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Slope of the log-likelihood in the first column, its curvature in the others; sums over the rows."""
+    p = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))).astype(x.dtype)
+    return np.column_stack([x.T @ (y - p).astype(x.dtype), (x * (p * (1 - p))[:, None]).T @ x])
+
+
+def _newton_step(w: np.ndarray, sums: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     penalty = np.full(len(w), ridge)
     penalty[-1] = 1e-2
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (y - p) - penalty * w
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+    return w + np.linalg.solve(sums[:, 1:] + np.diag(penalty), sums[:, 0] - penalty * w)
+
+
+def _with_intercept(x: np.ndarray) -> np.ndarray:
+    return np.column_stack([x, np.ones(len(x), x.dtype)])
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Weights of a logistic regression with the intercept last, by Newton's method."""
+    x = _with_intercept(x.astype(np.float64))
+    w = np.zeros(x.shape[1])
+    for _ in range(STEPS):
+        w = _newton_step(w, _slopes(x, y, w), ridge)
     return w
 
 
@@ -103,46 +120,91 @@ def _telling_words(rows: np.ndarray, words: np.ndarray, y: np.ndarray, most: int
     return np.sort(known[np.argsort(-z, kind="stable")[:most]])
 
 
-def _co_train(rows, words, metadata, y: np.ndarray, fold: np.ndarray, rounds: int, confidence: float, most_words: int) -> TargetModel:
-    """``y`` is 0 or 1, or -1 without a label; labelled rows of ``fold`` calibrate and are not trained on."""
-    train, pool, held = (y >= 0) & ~fold, y < 0, (y >= 0) & fold
-    renumbered = np.cumsum(train) - 1
-    inside = train[rows]
-    chosen = _telling_words(renumbered[rows[inside]], words[inside], y[train].astype(float), most_words)
-    model = TargetModel(chosen, *np.zeros((3, 1)))
-    views = [model.presence(rows, words, len(y)), metadata]
-    labels = [np.where(train, y, -1), np.where(train, y, -1)]
-    for round_ in range(rounds + 1):
-        weights = [_logistic(view[own >= 0], own[own >= 0]) for view, own in zip(views, labels)]
-        if round_ == rounds:
-            break
+def _unlabelled(docs: DataFrame, labels: DataFrame, models: list[TargetModel]) -> DataFrame:
+    """``features`` of every document that lacks a label, and for which targets.
+
+    The features are the numbers of the metadata, then one bit for each name bucket and each word of the models.
+    """
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, chunk in chunks(batch, "text", FOLDED):
+                rows, words = _content(chunk)
+                metadata = _metadata(chunk, rows, part.column(2), part.column(3))
+                bits = np.column_stack([metadata[:, NUMBERS:], *(m.presence(rows, words, len(metadata)) for m in models)])
+                packed = np.column_stack([metadata[:, :NUMBERS].copy().view(np.uint8), np.packbits(bits > 0, axis=1)])
+                yield pa.record_batch([part.column(0), pa.array([row.tobytes() for row in packed], pa.binary())], names=["doc_id", "features"])
+
+    features = docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").mapInArrow(compute, "doc_id long, features binary")
+    known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*(F.max(F.col(t).isNotNull()).alias(t) for t in TARGETS))
+    lacks = [~F.coalesce(t, F.lit(False)) for t in TARGETS]
+    joined = features.join(known, "doc_id", "left").select("features", *(lack.alias(t) for lack, t in zip(lacks, TARGETS)))
+    return joined.where(" OR ".join(TARGETS))
+
+
+def _taught(views: list[np.ndarray], history: list[list[np.ndarray]], confidence: float) -> list[np.ndarray]:
+    """The labels that each classifier got from the other over the rounds so far, -1 for none."""
+    labels = [np.full(len(view), -1) for view in views]
+    for weights in history:
         for i, (view, w) in enumerate(zip(views, weights)):
-            p = 1 / (1 + np.exp(-_logit(view, w)))
-            sure = pool & (np.maximum(p, 1 - p) >= confidence)
-            # What one classifier is sure of becomes a label for the other.
-            labels[1 - i] = np.where(sure, p > 0.5, labels[1 - i])
-    votes = np.column_stack([_logit(view, w) for view, w in zip(views, weights)])
-    return TargetModel(chosen, *weights, _logistic(votes[held], y[held], ridge=1e-2))
+            p = 1 / (1 + np.exp(-np.clip(view @ w.astype(view.dtype), -30, 30)))
+            labels[1 - i] = np.where(np.maximum(p, 1 - p) >= confidence, p > 0.5, labels[1 - i])
+    return labels
+
+
+def _taught_slopes(pool: DataFrame, sizes: list[int], history: list, weights: list, confidence: float) -> list[list[np.ndarray]]:
+    """``_slopes`` of both classifiers of each target over all documents that the other one labelled."""
+    width = max(len(w) for pair in weights for w in pair)
+    shape = len(TARGETS), 2, width, width + 1
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            packed = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            numbers = packed[:, : 4 * NUMBERS].copy().view(np.float32)
+            names, *words = np.split(np.unpackbits(packed[:, 4 * NUMBERS :], axis=1).astype(np.float32), np.cumsum([2 * NAMES, *sizes]), axis=1)[:-1]
+            metadata = _with_intercept(np.column_stack([numbers, names]))
+            for t, own_words in enumerate(words):
+                lacking = batch.column(1 + t).to_numpy(zero_copy_only=False)
+                views = [_with_intercept(own_words)[lacking], metadata[lacking]]
+                for i, (view, y) in enumerate(zip(views, _taught(views, [past[t] for past in history], confidence))):
+                    size = view.shape[1]
+                    sums[t, i, :size, : size + 1] += _slopes(view[y >= 0], y[y >= 0], weights[t][i])
+        yield pa.record_batch([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_py()).reshape(shape)
+        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+    # Added up in a few tasks first, so that the driver gets as little from any number of documents.
+    parts = pool.mapInArrow(compute, "sums binary").repartition(4).mapInArrow(add, "sums binary").collect()
+    sums = sum((np.frombuffer(row.sums).reshape(shape) for row in parts), np.zeros(shape))
+    return [[sums[t, i, : len(w), : len(w) + 1] for i, w in enumerate(pair)] for t, pair in enumerate(weights)]
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, most_unlabelled: int = 3000,
-    rounds: int = 3, confidence: float = 0.98, most_words: int = 150,
+    docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds: int = 3, confidence: float = 0.98, most_words: int = 150,
 ) -> dict[str, TargetModel]:
     """Learn to tell good from bad and toxic from harmless documents.
 
-    Fits on about ``most_labelled`` labelled and ``most_unlabelled`` other documents, chosen by a
-    hash of their ids (all, if there are fewer). One classifier sees the words, the other
+    Fits on about ``most_labelled`` labelled documents, chosen by a hash of their ids (all, if there are
+    fewer), and on all documents without a label. One classifier sees the words, the other
     length, layout, source and language. Over ``rounds``, what one is sure of becomes a label
     for the other. A quarter of the labelled sample serves to calibrate and combine both.
+
+    Only the labelled sample comes to the driver. The other documents are stored as some
+    hundred bytes each, and every Newton step sums over all of them where they are.
     """
-    n_docs, n_labels = docs.count(), labels.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = labels.select("doc_id", *TARGETS).where(place < most_labelled / max(n_labels, 1)).dropDuplicates(["doc_id"])
-    others = place < most_unlabelled / max(n_docs - n_labels, 1)
+    chosen = labels.select("doc_id", *TARGETS).where(place < most_labelled / max(labels.count(), 1)).dropDuplicates(["doc_id"])
     # The sample of labels is bounded by most_labelled.
-    joined = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen.withColumn("labelled", F.lit(True))), "doc_id", "left")
-    sample = joined.where(F.col("labelled") | others).select("text", "source", "lang", F.xxhash64("doc_id").alias("key"), *(F.coalesce(F.col(t).cast("int"), F.lit(-1)).alias(t) for t in TARGETS))
+    joined = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
+    sample = joined.select("text", "source", "lang", F.xxhash64("doc_id").alias("key"), *(F.coalesce(F.col(t).cast("int"), F.lit(-1)).alias(t) for t in TARGETS))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,9 +218,36 @@ def fit_quality(
     column = {name: found[name].combine_chunks() for name in found.column_names}
     rows = np.repeat(np.arange(len(found)), column["words"].value_lengths().to_numpy())
     words = column["words"].flatten().to_numpy()
-    metadata = column["metadata"].flatten().to_numpy().reshape(len(found), 4 + len(KINDS) + 2 * NAMES)
+    metadata = column["metadata"].flatten().to_numpy().reshape(len(found), NUMBERS + 2 * NAMES)
     fold = column["key"].to_numpy() % 4 == 0
-    return {t: _co_train(rows, words, metadata, column[t].to_numpy(), fold, rounds, confidence, most_words) for t in TARGETS}
+
+    models, views, known = [], [], [column[t].to_numpy() for t in TARGETS]
+    for y in known:
+        train = (y >= 0) & ~fold
+        inside = train[rows]
+        chosen_words = _telling_words((np.cumsum(train) - 1)[rows[inside]], words[inside], y[train].astype(float), most_words)
+        models.append(TargetModel(chosen_words, *np.zeros((3, 1))))
+        views.append([models[-1].presence(rows, words, len(y)), metadata])
+    trained = [[(_with_intercept(view[(y >= 0) & ~fold].astype(np.float64)), y[(y >= 0) & ~fold]) for view in pair] for pair, y in zip(views, known)]
+    history = [[[_logistic(x[:, :-1], y) for x, y in pair] for pair in trained]]
+    pool = stored(_unlabelled(docs, labels, models))
+    for _ in range(rounds):
+        weights = [[np.zeros(len(w)) for w in pair] for pair in history[0]]
+        for _ in range(STEPS):
+            taught = _taught_slopes(pool, [len(m.words) for m in models], history, weights, confidence)
+            before = weights
+            weights = [
+                [_newton_step(w, more + _slopes(x, y, w)) for w, more, (x, y) in zip(*each)] for each in zip(weights, taught, trained)
+            ]
+            if all(np.allclose(w, old, atol=1e-3) for pair, olds in zip(weights, before) for w, old in zip(pair, olds)):
+                break
+        history.append(weights)
+    for model, pair, weights, y in zip(models, views, history[-1], known):
+        held = (y >= 0) & fold
+        model.content, model.metadata = weights
+        votes = np.column_stack([_logit(view[held], w) for view, w in zip(pair, weights)])
+        model.combined = _logistic(votes, y[held], ridge=1e-2)
+    return dict(zip(TARGETS, models))
 
 
 def score_quality(docs: DataFrame, models: dict[str, TargetModel]) -> DataFrame:

@@ -96,6 +96,23 @@ def test_quality_on_held_out_documents(spark, corpus):
     assert quality.score_quality(docs, none).where("kept").count() == len(found)
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark, monkeypatch):
+    # Made-up texts; each source from 4000 on has a single document, without a label.
+    kinds = ["clear sound plain useful honest", "spam junk click winner casino"]
+    rows = [(i, f"{kinds[i % 2]} {prose(i, 20)}", "en", f"rare{i}" if i >= 4000 else "common") for i in range(4012)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1 - i % 2, i // 2 % 2) for i in range(600)], "doc_id long, quality int, toxic int")
+    model = quality.fit_quality(docs, labels)["quality"]
+    weights = [model.metadata[4 + len(quality.KINDS) + zlib.crc32(f"rare{i}".encode()) % quality.NAMES] for i in range(4000, 4012)]
+    assert [w > 0 for w in weights if w] == [i % 2 == 0 for i in range(4000, 4012)]
+
+    collected = []
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda frame: collected.append(to_arrow(frame)) or collected[-1])
+    quality.fit_quality(docs.where("doc_id < 600"), labels, most_labelled=100)
+    assert sum(map(len, collected)) < 200
+
+
 def test_packing_round_trip(corpus):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
