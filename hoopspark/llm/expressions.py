@@ -17,3 +17,9 @@ def lower_words(text: str) -> Column:
     """
     lowered = F.lower(F.replace(F.col(text), F.lit("K"), F.lit("ĸ")))
     return F.coalesce(F.array_remove(F.split(lowered, SEPARATORS), ""), F.array().cast("array<string>"))
+
+
+def document_id() -> Column:
+    """``doc_id``, or for a row without one an id above ``2**62`` made from its text."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce(F.col("doc_id").cast("long"), made)

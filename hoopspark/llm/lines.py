@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopspark.llm.expressions import document_id
 from hoopspark.llm.storage import broadcast_if_small, stored
 from hoopspark.llm.words import Chunk, chunks, mix, range_hashes, window_hashes
 
@@ -140,7 +141,11 @@ def line_quality(
 
 
 def apply_line_quality(docs: DataFrame, **options) -> DataFrame:
-    """Keep the documents that pass, with all their columns and without their boilerplate lines."""
+    """Keep the documents that pass, with all their columns and without their boilerplate lines.
+
+    A row without a ``doc_id`` gets one made from its text.
+    """
+    docs = docs.withColumn("doc_id", document_id())
     passed = line_quality(docs, **options).where("kept").select("doc_id", F.col("boilerplate").alias("_lines")).dropDuplicates(["doc_id"])
     left = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> NOT array_contains(_lines, i)), '\\n')")
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopspark.llm.components import connected_components
+from hoopspark.llm.expressions import document_id
 from hoopspark.llm.storage import stored
 
 BITS = 64
@@ -133,6 +134,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, blocks
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group, with all its columns."""
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate group, with all its columns.
+
+    A ``doc_id`` names one document; of repeated rows of it, one stays. A row without
+    a ``doc_id`` gets one made from its text, so it stays unless it is a copy.
+    """
+    docs = docs.withColumn("doc_id", document_id())
     firsts = near_duplicates(docs, **options).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])

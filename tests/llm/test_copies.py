@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from hoopspark.llm import lines, passages, simhash
 from tests.llm.conftest import ODD, prose
@@ -116,6 +117,17 @@ def test_boilerplate_of_a_large_host(corpus):
     assert {r.doc_id for r in found} == set(range(1, 60)) and {r.n_boilerplate for r in found} == {4}
 
 
+def test_repeated_rows_and_rows_without_id(corpus):
+    texts = [prose(i, 200) for i in range(5)]
+    docs = corpus([*texts, texts[0], texts[3]])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 3, F.col("doc_id"))).union(docs.where("doc_id < 3"))
+    assert lines.apply_line_quality(docs).count() == 10
+    for kept in (simhash.drop_near_duplicates(docs), simhash.drop_near_duplicates(lines.apply_line_quality(docs))):
+        rows = kept.collect()
+        assert sorted(r.text for r in rows) == sorted(texts)
+        assert {r.doc_id for r in rows if r.text in texts[:3]} == {0, 1, 2} and len({r.doc_id for r in rows}) == 5
+
+
 def test_empty_tables(corpus):
     empty = corpus([])
     assert simhash.near_duplicates(empty).isEmpty()
