@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopspark.llm import articles, benchmarks, chat, languages, licenses, lines, packing, passages, quality, simhash
+from hoopspark.llm import articles, benchmarks, chat, languages, licenses, lines, packing, passages, quality, simhash, token_files
+from hoopspark.llm.storage import shared_folder
 
 
 def tokenizer_file() -> str:
@@ -75,3 +77,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and toxicity of every document, learned from the label table."""
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     return quality.score_quality(docs, quality.fit_quality(docs, labels))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to compressed files, and read from them where each document's ids stand."""
+    path = f"{shared_folder(spark)}/token-ids-{uuid.uuid4().hex}"
+    token_files.write_token_ids(spark.read.parquet(f"{data_dir}/documents.parquet"), path, tokenizer_file())
+    return token_files.read_token_ids(spark, path).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
