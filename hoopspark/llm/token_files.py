@@ -77,7 +77,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         if doc_ids:
             yield group()
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", "text")
+    # Spark samples the sort keys on the driver, so these must not hold whole texts.
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(compute, GROUP_COLUMNS).write.parquet(path)
 
 
