@@ -71,6 +71,7 @@ QUERIES = {
     "win_model_backtest": models.win_model_backtest,
     "game_day_forecast": models.game_day_forecast,
     "warehouse_load": warehouse.warehouse_load,
+    "season_publish": warehouse.season_publish,
     "metrics_build": warehouse.metrics_build,
     "sql_preview": warehouse.sql_preview,
     "json_records": warehouse.json_records,

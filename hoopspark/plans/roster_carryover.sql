@@ -1,12 +1,15 @@
--- Share of a team's season minutes played by players still on the team the next season.
-WITH b AS (
-  SELECT PLAYER_ID, TEAM_ID, SEASON, coalesce(MIN, 0.0) AS m,
-         printf('%04d-%02d', CAST(substr(SEASON, 1, 4) AS INTEGER) + 1,
-                (CAST(substr(SEASON, 1, 4) AS INTEGER) + 2) % 100) AS nxt
+-- For every club and season: the part of its minutes that belongs to players whose next season is again with the club.
+WITH newest AS (
+  SELECT PLAYER_ID, SEASON, CAST(SEASON[1:4] AS INTEGER) AS year,
+         arg_max(TEAM_ID, EXTRACTED_AT) AS club, coalesce(arg_max(struct_pack(minutes := MIN), EXTRACTED_AT).minutes, 0) AS minutes
   FROM player_season_base
-  QUALIFY row_number() OVER (PARTITION BY PLAYER_ID, SEASON ORDER BY EXTRACTED_AT DESC) = 1
+  GROUP BY PLAYER_ID, SEASON
+), stays AS (
+  SELECT club, year, minutes,
+         coalesce(lead(struct_pack(club, year)) OVER (PARTITION BY PLAYER_ID ORDER BY year) = struct_pack(club := club, year := year + 1), false) AS stayed
+  FROM newest
 )
-SELECT b.TEAM_ID AS team_id, b.nxt AS season,
-       sum(CASE WHEN n.PLAYER_ID IS NOT NULL THEN b.m ELSE 0.0 END) / nullif(sum(b.m), 0) AS roster_carryover
-FROM b LEFT JOIN b n ON n.PLAYER_ID = b.PLAYER_ID AND n.TEAM_ID = b.TEAM_ID AND n.SEASON = b.nxt
-GROUP BY b.TEAM_ID, b.nxt
+SELECT club AS team_id, format('{:04d}-{:02d}', year + 1, (year + 2) % 100) AS season,
+       CASE WHEN sum(minutes) <> 0 THEN coalesce(sum(minutes) FILTER (WHERE stayed), 0) / sum(minutes) END AS roster_carryover
+FROM stays
+GROUP BY club, year

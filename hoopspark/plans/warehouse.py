@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hoopspark.operators import cleaning, quality
-from hoopspark.plans.core import game_features_imputed, player_season, team_game, team_season
+from hoopspark.plans.core import game_features_imputed, team_season
 from hoopspark.session import work_dir
 from hoopspark.sources.export import write_json_lines
-from hoopspark.sources.paths import exists
-from hoopspark.sources.schemas import SCHEMAS
-from hoopspark.sources.tables import read_table, table_path
-from hoopspark.sources.warehouse import load_warehouse
+from hoopspark.sources.schemas import FACT_TABLES, SCHEMAS
+from hoopspark.sources.tables import has_table, read_table, read_tables
+from hoopspark.sources.views import build_views, query_views
+from hoopspark.sources.warehouse import load_warehouse, publish_seasons
 from hoopspark.sources.warehouse import table_counts as warehouse_table_counts
 
-VIEWS = {"v_player_season": player_season, "v_team_season": team_season, "v_team_game": team_game}
 PREVIEW_ROWS = 40
 PREVIEW_EXAMPLE = (
     "SELECT t.season, t.team, t.w, t.l, t.net_rating, count(p.player_id) AS players "
@@ -28,14 +27,12 @@ PREVIEW_EXAMPLE = (
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed extract under ``data_dir`` into a fresh warehouse folder."""
-    return load_warehouse(spark, data_dir, work_dir(spark, "warehouse"))
+    return load_warehouse(spark, data_dir, work_dir(spark, "warehouse")).select("table", "rows")
 
 
-def build_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the three clean views as temporary views, replacing older ones."""
-    for name, job in VIEWS.items():
-        job(spark, data_dir).createOrReplaceTempView(name)
-    return list(VIEWS)
+def season_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every season's feed and publish those that pass to the readers of a fresh warehouse folder."""
+    return publish_seasons(spark, read_tables(spark, data_dir, FACT_TABLES), work_dir(spark, "published"))
 
 
 def metrics_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +48,16 @@ def sql_preview_of(spark: SparkSession, data_dir: str, query: str, rows: int = P
     """First ``rows`` rows of an analyst query over the views, with its full row count.
 
     For trusted SQL only: Spark SQL can read paths and write files, so the
-    text must come from the analyst, not from an untrusted source.  The
-    preview and the count are separate plans, so the limit is pushed into
-    the query while the count runs as an aggregate.
+    text must come from the analyst, not from an untrusted source.  The query
+    runs once: its rows are counted while they are written to the shared folder,
+    and the preview reads that result.
     """
     build_views(spark, data_dir)
-    df = spark.sql(query)
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return df.limit(rows).withColumn("total_rows", total)
+    path, counted = work_dir(spark, "preview"), Observation()
+    result = query_views(spark, query).withColumn("place", F.monotonically_increasing_id())
+    result.observe(counted, F.count("*").alias("rows")).write.parquet(path)
+    first = spark.read.schema(result.schema).parquet(path).orderBy("place").limit(rows)
+    return first.withColumn("total_rows", F.lit(counted.get["rows"]).cast("long")).drop("place")
 
 
 def sql_preview(spark: SparkSession, data_dir: str, query: str = PREVIEW_EXAMPLE, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -110,11 +109,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the warehouse invariants in the stored tables."""
-    tables = {}
-    for name in SCHEMAS:
-        path = table_path(data_dir, name)
-        tables[name] = read_table(spark, data_dir, name) if exists(path) else None
-    return quality.warehouse_audit(tables)
+    return quality.warehouse_audit({name: read_table(spark, data_dir, name) if has_table(data_dir, name) else None for name in SCHEMAS})
 
 
 def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:

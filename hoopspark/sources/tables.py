@@ -1,8 +1,8 @@
 """Readers for landed extracts and stored tables.
 
 A table ``name`` under a folder is either one Parquet file ``name.parquet``
-or a directory of that name (for example a season-partitioned warehouse
-table).  Every read uses the declared schema, so column types never depend on
+or a directory of that name; a warehouse folder says itself where its tables
+are.  Every read uses the declared schema, so column types never depend on
 what the files happen to contain.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopspark.sources.paths import exists
 from hoopspark.sources.schemas import SCHEMAS
+from hoopspark.sources.versions import current_version, read_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,10 +52,19 @@ def read_season_extracts(spark: SparkSession, paths: list[str], name: str, fmt:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read stored table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema; from a warehouse, as it is stored now."""
+    version = current_version(data_dir)
+    if version is not None:
+        return read_version(spark, data_dir, name, SCHEMAS[name], version)
     return read_extract(spark, table_path(data_dir, name), name)
 
 
+def has_table(data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds table ``name``."""
+    version = current_version(data_dir)
+    return exists(table_path(data_dir, name)) if version is None else bool(version.get(name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
     """Read several stored tables; all seven by default."""
     return {n: read_table(spark, data_dir, n) for n in (names or SCHEMAS)}

@@ -5,15 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hoopspark.sources.schemas import SCHEMAS
 from hoopspark.sources.tables import read_table
-from hoopspark.sources.warehouse import BatchRejected, conform, season_upsert, stored_schema
+from hoopspark.sources.warehouse import BatchRejected, conform, replace_rows
 from tests.builders import player_row, rows_df
 
 
 def _store(spark, wh, rows):
-    batch = conform(rows_df(spark, "player_season_base", rows), stored_schema(spark, wh, "player_season_base"),
+    batch = conform(rows_df(spark, "player_season_base", rows), SCHEMAS["player_season_base"],
                     "player_season_base")
-    season_upsert(batch, wh, "player_season_base")
+    replace_rows(batch, wh, "player_season_base")
 
 
 def _stored(spark, wh):
@@ -34,7 +35,7 @@ def test_unknown_column_is_rejected_before_writing(spark, tmp_path):
     _store(spark, wh, [player_row(1, 1, "1998-99", gp=10)])
     bad = rows_df(spark, "player_season_base", [player_row(2, 1, "1998-99")]).withColumn("SURPRISE", F.lit(1))
     with pytest.raises(BatchRejected):
-        conform(bad, stored_schema(spark, wh, "player_season_base"), "player_season_base")
+        conform(bad, SCHEMAS["player_season_base"], "player_season_base")
     assert _stored(spark, wh) == [(1, "1998-99", 10)]
 
 
@@ -43,7 +44,7 @@ def test_reordered_and_missing_columns_conform_by_name(spark, tmp_path):
     _store(spark, wh, [player_row(1, 1, "1998-99", gp=10)])
     df = rows_df(spark, "player_season_base", [player_row(2, 1, "1999-00", gp=7)])
     shuffled = df.select(*reversed([c for c in df.columns if c != "AGE"]))
-    season_upsert(conform(shuffled, stored_schema(spark, wh, "player_season_base"), "player_season_base"), wh,
+    replace_rows(conform(shuffled, SCHEMAS["player_season_base"], "player_season_base"), wh,
                   "player_season_base")
     got = {r["PLAYER_ID"]: r for r in read_table(spark, wh, "player_season_base").collect()}
     assert got[2]["GP"] == 7 and got[2]["AGE"] is None and got[1]["GP"] == 10
