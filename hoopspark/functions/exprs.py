@@ -46,9 +46,10 @@ def win_int(is_win: ColumnOrName) -> Column:
 def fold_text(s: str) -> str:
     """Case- and accent-insensitive form of a name: decomposed, without combining marks, in lower case.
 
-    Letters without a decomposition (such as o with stroke or sharp s) stay as they are.
+    Letters without a decomposition (such as o with stroke or sharp s) stay as they are; the Greek
+    sigma has one form, at the end of a word too.
     """
-    return "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.category(c).startswith("M")).lower()
+    return "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.category(c).startswith("M")).lower().replace("ς", "σ")
 
 
 @F.pandas_udf(StringType())

@@ -139,22 +139,37 @@ def leaderboards_all(player_season: DataFrame, k: int = 10, min_gp: int = REGULA
     )
 
 
-def _like_fragment(q: str) -> str:
-    """``%fold(q)%`` with backslashes doubled; ``%`` and ``_`` in q stay wildcards."""
-    return "%" + fold_text(q).replace("\\", "\\\\") + "%"
+def name_index(player_season: DataFrame) -> DataFrame:
+    """Every player's names by the letter triples of their folded form, for ``player_search``.
 
+    One row per triple and name: ``triple``, ``folded``, ``player_id``, ``player_name`` and ``season``, the latest
+    one under this name. A name of one or two letters is a triple by itself. Only distinct names are folded.
+    Rows are sorted by triple, so that a stored index is read at the asked triple alone.
+    """
+    names = player_season.groupBy("player_id", "player_name").agg(F.max("season").alias("season"))
+    folded = names.select("player_name").distinct().withColumn("folded", fold("player_name"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("folded") - 2, F.lit(1)))
+    triples = F.array_distinct(F.transform(starts, lambda at: F.substring("folded", at, F.lit(3))))
+    found = names.join(folded, "player_name").select(F.explode(triples).alias("triple"), "folded", "player_id", "player_name", "season")
+    return found.repartitionByRange("triple").sortWithinPartitions("triple")
+
+
+def player_search(names: DataFrame, q: str, limit: int = 10) -> DataFrame:
+    """Players whose name contains ``q``, ignoring case and accents, newest first.
 
-def player_search(player_season: DataFrame, q: str, limit: int = 10) -> DataFrame:
-    """Players whose name contains ``q``, ignoring case and accents, newest first."""
+    ``names`` is a ``name_index``. Its rows at one triple of ``q`` are compared with the whole of it; ``%``
+    and ``_`` in ``q`` stand for any letters and one letter.
+    """
     if q is None or len(q) < 2:
         raise ValueError("q must have at least 2 characters")
     if not 1 <= int(limit) <= 50:
         raise ValueError("limit must be between 1 and 50")
-    hits = player_season.filter(fold(F.col("player_name")).like(_like_fragment(q)))
-    hits = hits.select(
-        "player_id", "player_name",
-        F.max("season").over(Window.partitionBy("player_id")).alias("latest_season"),
-    ).distinct()
+    fragment = fold_text(q)
+    literal = max(fragment.replace("%", "_").split("_"), key=len)
+    near = F.col("triple") == literal[:3] if len(literal) >= 3 else F.col("triple").contains(literal)
+    pattern = "%" + fragment.replace("\\", "\\\\") + "%"
+    hits = names.where(near & F.col("folded").like(pattern)).select("player_id", "player_name", "season").distinct()
+    hits = hits.select("player_id", "player_name", F.max("season").over(Window.partitionBy("player_id")).alias("latest_season"))
     order = [F.desc("latest_season"), F.asc("player_name"), F.asc("player_id")]
     top = hits.orderBy(*order).limit(int(limit))
     return top.select(

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopspark.operators import cleaning, features, views
-from hoopspark.session import checkpoint_root
+from hoopspark.sources.shared import shared_table
 from hoopspark.sources.tables import read_table
 
+#: The tables behind the game features.
+FEATURE_INPUTS = ("game_logs", "player_season_base")
+#: The tables behind the player-season view.
+PLAYER_INPUTS = ("player_season_base", "player_season_advanced")
+
 
 def game_log_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of every team-game from the game logs."""
@@ -55,15 +60,17 @@ def game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.game_features(team_form(spark, data_dir), roster_carryover(spark, data_dir))
 
 
+def shared_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``game_features`` as a stored table that all model jobs over the same inputs share."""
+    return shared_table(spark, data_dir, "game_features", FEATURE_INPUTS, lambda: game_features(spark, data_dir))
+
+
 def game_features_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Game features with missing carryover filled by column means.
-
-    The game features are checkpointed into the shared folder first, so the
-    means (a scalar subquery) and the rows read the same stored table
-    instead of computing the form pipeline twice.
-    """
-    checkpoint_root(spark)
-    return features.impute_carryover(game_features(spark, data_dir).checkpoint(eager=True))
+    """Game features with missing carryover filled by column means, stored and shared like the features."""
+    return shared_table(
+        spark, data_dir, "game_features_imputed", FEATURE_INPUTS,
+        lambda: features.impute_carryover(shared_game_features(spark, data_dir)),
+    )
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:

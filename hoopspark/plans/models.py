@@ -1,9 +1,8 @@
 """Jobs for the holdout split, baselines, evaluation, models and matchups.
 
-Model jobs fit iteratively over the per-game feature table, so they first
-checkpoint it into the shared checkpoint folder: lineage is cut, and a lost
-executor's share is re-read from the checkpoint instead of recomputing
-windows and joins.
+Model jobs fit iteratively over the per-game feature table. They read it from a
+stored table that all of them share, so a lost executor's share is read again
+instead of recomputing windows and joins.
 """
 
 from __future__ import annotations
@@ -16,24 +15,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopspark.operators import evaluation, matchups, models, tuning
-from hoopspark.plans.core import current_form, game_features, game_features_imputed, team_season
+from hoopspark.operators import evaluation, matchups, models, outlook, tuning
+from hoopspark.plans.core import (
+    FEATURE_INPUTS,
+    current_form,
+    game_features_imputed,
+    roster_carryover,
+    shared_game_features,
+    team_form,
+    team_game,
+    team_season,
+)
 from hoopspark.plans.warehouse import build_views
-from hoopspark.session import checkpoint_root, work_dir
+from hoopspark.session import work_dir
 from hoopspark.sources.paths import children
+from hoopspark.sources.shared import shared_table
 from hoopspark.sources.tables import read_table
 from hoopspark.sources.warehouse import load_warehouse
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The imputed per-game feature table, checkpointed (eagerly) into the shared folder."""
-    checkpoint_root(spark)
-    return game_features_imputed(spark, data_dir).checkpoint(eager=True)
-
-
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The default holdout split and the checkpointed feature table it was made from."""
-    imputed = _features(spark, data_dir)
+    """The default holdout split and the feature table it was made from."""
+    imputed = game_features_imputed(spark, data_dir)
     return evaluation.holdout_split(imputed), imputed
 
 
@@ -60,8 +63,8 @@ def baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline scores, checkpointed: rank metrics read them several times."""
-    return baseline_scores(spark, data_dir).checkpoint(eager=True)
+    """Baseline scores as a stored table: rank metrics read them several times."""
+    return shared_table(spark, data_dir, "baseline_scores", FEATURE_INPUTS, lambda: baseline_scores(spark, data_dir))
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +123,7 @@ def game_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = work_dir(spark, "warehouse")
     load_warehouse(spark, data_dir, stored)
     build_views(spark, stored)
-    games = game_features(spark, stored).checkpoint()
+    games = shared_game_features(spark, stored)
     try:
         model, record = saved_win_model(spark, data_dir)
     except NoSavedModel:
@@ -213,4 +216,12 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic win model on every season, each time trained only on the seasons before."""
-    return tuning.backtest(game_features(spark, data_dir))
+    return tuning.backtest(shared_game_features(spark, data_dir))
+
+
+def opening_weeks_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-win probabilities of each season's first games, from last season's margins and roster carryover."""
+    games = shared_table(spark, data_dir, "opening_games", FEATURE_INPUTS, lambda: outlook.opening_games(
+        team_form(spark, data_dir), team_game(spark, data_dir), roster_carryover(spark, data_dir)
+    ))
+    return outlook.forecast_openings(games)

@@ -69,6 +69,8 @@ QUERIES = {
     "predict_matchups": models.predict_matchups,
     "grid_search": models.grid_search,
     "win_model_backtest": models.win_model_backtest,
+    "opening_weeks_forecast": models.opening_weeks_forecast,
+    "next_season_projections": similarity.next_season_projections,
     "game_day_forecast": models.game_day_forecast,
     "warehouse_load": warehouse.warehouse_load,
     "season_publish": warehouse.season_publish,

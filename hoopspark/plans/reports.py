@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopspark.operators import cleaning, features, reports
-from hoopspark.plans.core import game_features, player_season, team_game, team_season
+from hoopspark.plans.core import PLAYER_INPUTS, game_features, player_season, team_game, team_season
+from hoopspark.sources.shared import shared_table
 from hoopspark.sources.tables import read_table
 
 SEARCH_EXAMPLE = "ma"
@@ -59,7 +60,8 @@ def leaderboards_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_search(spark: SparkSession, data_dir: str, q: str = SEARCH_EXAMPLE, limit: int = 10) -> DataFrame:
     """Players matching a name fragment, ignoring case and accents."""
-    return reports.player_search(player_season(spark, data_dir), q, limit)
+    names = shared_table(spark, data_dir, "player_names", PLAYER_INPUTS, lambda: reports.name_index(player_season(spark, data_dir)))
+    return reports.player_search(names, q, limit)
 
 
 def player_directory(spark: SparkSession, data_dir: str, season: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopspark.sources.paths import exists
+from hoopspark.sources.paths import exists, fingerprint
 from hoopspark.sources.schemas import SCHEMAS
 from hoopspark.sources.versions import current_version, read_version
 
@@ -65,6 +65,12 @@ def has_table(data_dir: str, name: str) -> bool:
     return exists(table_path(data_dir, name)) if version is None else bool(version.get(name))
 
 
+def table_state(data_dir: str, name: str) -> list:
+    """What changes whenever the rows of a table may have changed."""
+    version = current_version(data_dir)
+    return fingerprint(table_path(data_dir, name)) if version is None else [data_dir, version.get(name)]
+
+
 def read_tables(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
     """Read several stored tables; all seven by default."""
     return {n: read_table(spark, data_dir, n) for n in (names or SCHEMAS)}

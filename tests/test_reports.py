@@ -21,17 +21,24 @@ def test_search_ignores_case_accents_and_decomposition(spark):
     ps = _ps(spark, [(1, composed, "1999-00", 1, "T01", 50, 30.0, 10.0),
                      (1, decomposed, "1998-99", 1, "T01", 50, 30.0, 10.0),
                      (2, "Ødin Lund", "1999-00", 1, "T01", 50, 30.0, 9.0),
-                     (3, "Zoe 50% Adler", "1998-99", 1, "T01", 50, 30.0, 9.0)])
-    got = [(r["player_id"], r["player_name"], r["latest_season"]) for r in reports.player_search(ps, "MARIC").collect()]
+                     (3, "Zoe 50% Adler", "1998-99", 1, "T01", 50, 30.0, 9.0),
+                     (4, "ΟΔΥΣΣΕΥΣ", "1998-99", 1, "T01", 50, 30.0, 9.0),
+                     (5, "Bo", "1998-99", 1, "T01", 50, 30.0, 9.0)])
+    names = reports.name_index(ps)
+    got = [(r["player_id"], r["player_name"], r["latest_season"]) for r in reports.player_search(names, "MARIC").collect()]
     assert sorted(got) == sorted([(1, composed, "1999-00"), (1, decomposed, "1999-00")])
-    assert reports.player_search(ps, "odin").count() == 0
-    assert reports.player_search(ps, "ØDIN").count() == 1
-    assert [r["player_id"] for r in reports.player_search(ps, "marić").collect()] == [1, 1]
-    assert [r["player_id"] for r in reports.player_search(ps, "a_a").collect()] == [1, 1]
+    assert reports.player_search(names, "odin").count() == 0
+    assert reports.player_search(names, "ØDIN").count() == 1
+    assert [r["player_id"] for r in reports.player_search(names, "marić").collect()] == [1, 1]
+    assert [r["player_id"] for r in reports.player_search(names, "a_a").collect()] == [1, 1]
+    # A fragment may end in a sigma that isn't the last letter of the name.
+    for fragment, player in [("ΔΥΣ", 4), ("δυς", 4), ("υς", 4), ("bo", 5), ("e%ad", 3), ("0% a", 3)]:
+        assert [r["player_id"] for r in reports.player_search(names, fragment).collect()] == [player]
+    assert reports.player_search(names, "__").count() == 6 and reports.player_search(names, "___").count() == 5
     with pytest.raises(ValueError):
-        reports.player_search(ps, "a")
+        reports.player_search(names, "a")
     with pytest.raises(ValueError):
-        reports.player_search(ps, "ana", limit=51)
+        reports.player_search(names, "ana", limit=51)
 
 
 def test_leaderboard_rejects_unknown_stats_and_breaks_ties_by_id(spark):
