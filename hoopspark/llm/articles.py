@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 
 import pyarrow as pa
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is plain characters up to their end tag, or else to the end of the page.
 RAW = "script|style|noscript|title|textarea|iframe"
-#: Elements whose content isn't text of the page.
+#: Elements whose content isn't text of the page, up to their end tag if there is one.
 HIDDEN = "template|select|svg|object|button|canvas|video|audio"
+HIDDEN_ENDS = re.compile(rf"</({HIDDEN})\s*>", re.I)
+#: A comment, an element of plain characters, or a tag. A tag never runs past the next one outside
+#: quotes, so that markup without ends is read in one pass.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<({HIDDEN})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?</\2\s*>)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>|<[!?/][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^"'<>])*+)>|<[!?/][^<>]*>""",
     re.I | re.S,
 )
 #: Elements that start and end a block of text.
@@ -37,6 +40,8 @@ BOILERPLATE_WORDS = re.compile(
     r"|repl(?:y|ies)|breadcrumbs?|widget|pop-?up|modal|overlay|pagination|pager|copyright|toolbar|search|skip)(?![a-z])",
     re.I,
 )
+#: Words that say what the page has or shows, not what the element is, such as ``has-sidebar`` or ``comments-open``.
+STATES = re.compile(r"^(?:has|no|with|without|is|not|show|hide)-|-(?:open|closed?|enabled|disabled|active|visible|hidden|on|off)$", re.I)
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
@@ -48,6 +53,7 @@ class Element:
     number: int
     article: bool = False
     boilerplate: bool = False
+    mark: int = 0
 
 
 @dataclass
@@ -60,6 +66,15 @@ class Block:
     article: bool
     boilerplate: bool
     linked: float
+    #: The innermost element around it whose attributes speak of boilerplate, or 0.
+    mark: int
+
+
+def _marked(attributes: str, article: bool) -> bool:
+    """Whether an element's attributes call it boilerplate; an article may have a header of its own."""
+    words = " ".join(value.strip("\"'") for value in ATTRIBUTES.findall(attributes)).split()
+    found = (BOILERPLATE_WORDS.search(word) for word in words if not STATES.search(word))
+    return any(match and not (article and match[0].lower() == "header") for match in found)
 
 
 def blocks(html: str) -> list[Block]:
@@ -69,13 +84,16 @@ def blocks(html: str) -> list[Block]:
     pieces: list[str] = []
     linked = at = numbers = 0
     in_link = False
+    open_tags: Counter[str] = Counter()
+    outer: dict[int, int] = {}
+    last_ends = {end[1].lower(): end.start() for end in HIDDEN_ENDS.finditer(html)}
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
             top, parent = stack[-1], stack[-2] if len(stack) > 1 else stack[-1]
-            found.append(Block(text, parent.number, top.tag, top.article, top.boilerplate, min(1.0, linked / len(text))))
+            found.append(Block(text, parent.number, top.tag, top.article, top.boilerplate, min(1.0, linked / len(text)), top.mark))
         pieces.clear()
         linked = 0
 
@@ -85,34 +103,63 @@ def blocks(html: str) -> list[Block]:
         pieces.append(text)
         linked += len(text) * in_link
 
-    for mark in MARKUP.finditer(html):
+    def close() -> str:
+        tag = stack.pop().tag
+        open_tags[tag] -= 1
+        return tag
+
+    while mark := MARKUP.search(html, at):
         add(html[at : mark.start()])
         at = mark.end()
-        tag = (mark[4] or "").lower()
-        if tag == "a":
-            in_link = not mark[3]
+        ends, tag = mark[2], (mark[3] or "").lower()
+        if tag in last_ends and not ends and not mark[4].endswith("/") and last_ends[tag] >= at:
+            at = next(end.end() for end in HIDDEN_ENDS.finditer(html, at) if end[1].lower() == tag)
+        elif tag == "a":
+            in_link = not ends
         elif tag == "br":
             pieces.append(" ")
         elif tag in BLOCKS:
             flush()
-            if mark[3]:
-                if any(e.tag == tag for e in stack):
-                    while stack.pop().tag != tag:
+            if ends:
+                if open_tags[tag]:
+                    while close() != tag:
                         pass
                 continue
             if tag in SELF_CLOSING and stack[-1].tag == tag or stack[-1].tag == "p":
-                stack.pop()
+                close()
             if tag in EMPTY:
                 continue
             numbers += 1
             top = stack[-1]
             article = top.article or tag in ("article", "main")
-            marked = any(BOILERPLATE_WORDS.search(value) for value in ATTRIBUTES.findall(mark[5])) and tag not in ("html", "body", "article", "main")
-            # An article may have a header of its own.
-            stack.append(Element(tag, numbers, article, top.boilerplate or marked or tag in BOILERPLATE and not (tag == "header" and article)))
+            if mark[4] and tag not in ("html", "body", "article", "main") and _marked(mark[4], article):
+                outer[numbers] = top.mark
+            boilerplate = top.boilerplate or tag in BOILERPLATE and not (tag == "header" and article)
+            stack.append(Element(tag, numbers, article, boilerplate, numbers if numbers in outer else top.mark))
+            open_tags[tag] += 1
     add(html[at:])
     flush()
-    return found
+    return _settled(found, outer) if outer else found
+
+
+def _settled(found: list[Block], outer: dict[int, int]) -> list[Block]:
+    """Decide what attributes say: an element with the headline and most running text is no boilerplate, whatever its name.
+
+    ``outer`` leads from each marked element to the next one around it.
+    """
+    running, headed = Counter(), set()
+    for block in found:
+        running[block.mark] += round(len(block.text) * (1 - block.linked))
+        if block.tag == "h1" or block.article:
+            headed.add(block.mark)
+    page = running.total()
+    for mark in reversed(outer):
+        running[outer[mark]] += running[mark]
+        if mark in headed:
+            headed.add(outer[mark])
+    plain = {0}
+    plain.update(mark for mark in outer if outer[mark] in plain and mark in headed and 2 * running[mark] > page)
+    return [block if block.mark in plain else replace(block, boilerplate=True) for block in found]
 
 
 def content_odds(block: Block, has_article: bool) -> float:

@@ -13,24 +13,36 @@ def speaker_perspectives(turns: DataFrame, speaker: str = "role", narrators: tup
     participants become users with a name. ``narrators`` keep their role and get no sample
     of their own; a turn without a speaker is a user named ``unknown``. Null texts are empty,
     rows repeated exactly count once, and several turns with one number stand in order of
-    speaker and text. A conversation of narrators alone gives no row.
+    speaker and text. A conversation of narrators alone gives no row. Marks of the format inside
+    names and texts are spelled apart, so that they can't end a message or start one.
 
     Returns ``conv_id, assistant, part, messages, text, trained``: ``messages`` holds ``role, name,
     content`` and ``train``; ``trained`` holds the character ranges ``[start, end)`` of ``text`` to learn
     from, which are the assistant's words and end marks. Turn numbers from 0 to
     ``turns_per_part - 1`` make part 0, and so on, so a conversation of any length spreads
-    over rows of bounded size.
+    over rows of bounded size. A part is rendered for those who speak in it, and every part begins
+    with the conversation's first message of the first narrator.
     """
+
+    def plain(text: F.Column) -> F.Column:
+        return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+    name = F.col(speaker).cast("string")
     said = turns.select(
-        "conv_id", "turn", F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")).alias("speaker"),
-        # Marks inside a message are spelled apart, so that they can't end it.
-        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("content"),
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
+        "conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
+        F.struct(
+            F.coalesce("turn", F.lit(-1)).alias("turn"), plain(F.regexp_replace(F.coalesce(name, F.lit("unknown")), r"\s+", " ")).alias("speaker"),
+            plain(F.coalesce("text", F.lit(""))).alias("content"), (name.isNotNull() & ~name.isin(*narrators)).alias("takes_part"),
+        ).alias("said"),
+    )
+    parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("turns"))
+    opening = said.where(F.col("said.speaker") == narrators[0]).groupBy("conv_id").agg(F.min(F.struct("part", "said")).alias("first"))
+    # A null conversation id is a conversation too.
+    joined = parts.alias("p").join(opening.alias("o"), F.col("p.conv_id").eqNullSafe(F.col("o.conv_id")), "left").select(
+        "p.conv_id", "p.part", F.when(F.col("first.part") < F.col("p.part"), F.concat(F.array("first.said"), "turns")).otherwise(F.col("turns")).alias("turns")
     )
-    parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "speaker", "content"))).alias("turns"))
-    taking_part = turns.select("conv_id", F.col(speaker).cast("string").alias("assistant")).where(F.col("assistant").isNotNull() & ~F.col("assistant").isin(*narrators))
-    # One row for each participant; a null conversation id is a conversation too.
-    joined = parts.alias("p").join(taking_part.distinct().alias("s"), F.col("p.conv_id").eqNullSafe(F.col("s.conv_id"))).select("p.*", "assistant")
+    speakers = F.array_distinct(F.transform(F.filter("turns", lambda t: t["takes_part"]), lambda t: t["speaker"]))
+    joined = joined.select("*", F.explode(speakers).alias("assistant"))
 
     def message(turn: F.Column) -> F.Column:
         own = turn.speaker == F.col("assistant")
