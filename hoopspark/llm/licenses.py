@@ -26,6 +26,10 @@ NOTICES = [
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    ("mit", "spdx license identifier mit", "license identifier mit"),
+    ("apache-2.0", "spdx license identifier apache 2 0", "license identifier apache 2 0"),
+    ("gpl-3.0", "spdx license identifier gpl 3 0", "license identifier gpl 3 0"),
+    ("bsd", "spdx license identifier bsd", "license identifier bsd"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
@@ -46,27 +50,28 @@ def inverse_document_frequency(docs: DataFrame, vocabulary: list[str]) -> dict[s
 
 
 def _index(spark: SparkSession, idf: dict[str, float], notices: list[tuple[str, str, str]]) -> DataFrame:
-    """One row per notice: its two rarest words with their places, its key phrase, and the weight of each word."""
+    """One row per notice: the two rarest words of its key phrase with their places, the phrase, and the weight of each word."""
     rows = []
     for label, template, phrase in notices:
         words, key = template.split(), phrase.split()
-        rarest = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))[:2]
-        second = rarest[-1]
         at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
+        rarest = sorted(range(at, at + len(key)), key=lambda i: (-idf[words[i]], i))[:2]
+        second = rarest[-1]
         weights = [idf[w] for w in words]
         rows.append((label, words[rarest[0]], rarest[0], words[second], second, at, key, words, [w / sum(weights) for w in weights]))
     schema = "label string, rarest string, rarest_at int, second string, second_at int, key_at int, key array<string>, template array<string>, weights array<double>"
     return spark.createDataFrame(rows, schema)
 
 
-def license_notices(docs: DataFrame, least_score: float = 0.6, notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
+def license_notices(docs: DataFrame, least_score: float = 0.0, notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """Find licence notices at any place of every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Wherever the
-    rarest word of a notice stands, its second rarest must stand at the same distance
-    as in the notice; then the key phrase is verified word for word at its place, and
-    the score is the share of the notice's word weights (inverse document frequencies
-    over ``docs``) found in place. Notices below ``least_score`` don't count.
+    rarest word of a notice's key phrase stands, its second rarest must stand at the same
+    distance as in the phrase; then the phrase is verified word for word. It makes the
+    notice, however the sentence around it is put. The score is the share of the whole
+    notice's word weights (inverse document frequencies over ``docs``) found in place;
+    notices below ``least_score`` don't count.
 
     Returns one row per input row: ``doc_id``, ``n_words``, and ``notices``, an array of
     ``(label, start, score)`` with ``start`` the number of words before the key phrase.

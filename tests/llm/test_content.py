@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import time
 import zlib
 
@@ -15,6 +16,31 @@ from hoopspark.llm import articles, benchmarks, chat, languages, licenses, packi
 from tests.llm.conftest import ODD, prose
 
 
+def test_common_license_notices(corpus):
+    texts = {
+        "Distributed under the Apache License, Version 2.0.": "apache-2.0", "Apache License\nVersion 2.0, January 2004": "apache-2.0",
+        "Licensed under the MIT License": "mit", "MIT License\n\nCopyright (c) 2020 A. Nobody": "mit", "// SPDX-License-Identifier: MIT": "mit",
+        "This is free software under the GNU General Public License, version 3": "gpl,gpl-3.0", "a mit of the license": "",
+    }
+    # The labels don't depend on how common the words are.
+    for rest in ([], ["the license mit version apache"] * 30):
+        found = {r.doc_id: r.labels for r in licenses.license_summary(corpus([*texts, *rest])).collect()}
+        assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_base_phrases_equal_brute_force(corpus):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["cc", "BY", "by-", "general", "Public", "license", "all", "rights", "reserved", "x"], k=rng.randrange(60))) for _ in range(80)]
+    found = {r.doc_id: r for r in licenses.license_summary(corpus(texts)).collect()}
+    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = sorted((at, label) for label, phrase in phrases.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase)
+        row = found[i]
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(places), ",".join(sorted({label for _, label in places})))
+        assert (row.first_word, row.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
+
+
 def test_license_notices(corpus):
     texts = [*ODD, "CC-BY cc by, the GENERAL public\nlicense", "Released under the MIT License. All rights reserved", "all rights are reserved; cc", "by cc",
              "Licensed under the Apache License, Version 2.0."]
