@@ -146,7 +146,7 @@ def apply_line_quality(docs: DataFrame, **options) -> DataFrame:
     A row without a ``doc_id`` gets one made from its text.
     """
     docs = docs.withColumn("doc_id", document_id())
-    passed = line_quality(docs, **options).where("kept").select("doc_id", F.col("boilerplate").alias("_lines")).dropDuplicates(["doc_id"])
-    left = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> NOT array_contains(_lines, i)), '\\n')")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left)
-    return docs.join(passed, "doc_id").select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    passed = line_quality(docs, **options).where("kept").select("doc_id", "boilerplate").dropDuplicates(["doc_id"]).alias("passed")
+    left = F.expr("array_join(filter(split(whole.text, '\\n'), (line, i) -> NOT array_contains(passed.boilerplate, i)), '\\n')")
+    text = F.when(F.col("passed.boilerplate").isNull(), F.col("whole.text")).otherwise(left).alias("text")
+    return docs.alias("whole").join(passed, "doc_id").select(*(text if c == "text" else F.col(f"whole.`{c}`") for c in docs.columns))

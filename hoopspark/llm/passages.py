@@ -148,9 +148,10 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """All documents with all columns, without the repeated passages; documents left without words go."""
-    changed = repeated_passages(docs, window).select("doc_id", F.col("text").alias("_left"))
-    joined = docs.join(changed, "doc_id", "left").where(r"_left IS NULL OR _left RLIKE '[^ \\t-\\r]'")
-    return joined.select(*(F.coalesce("_left", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    cut = repeated_passages(docs, window).alias("cut")
+    joined = docs.alias("whole").join(cut, "doc_id", "left").where(r"cut.text IS NULL OR cut.text RLIKE '[^ \\t-\\r]'")
+    text = F.coalesce("cut.text", "whole.text").alias("text")
+    return joined.select(*(text if c == "text" else F.col(f"whole.`{c}`") for c in docs.columns))
 
 
 def word_digests(docs: DataFrame) -> DataFrame:

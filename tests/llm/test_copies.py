@@ -134,3 +134,12 @@ def test_empty_tables(corpus):
     assert passages.repeated_passages(empty).isEmpty()
     assert lines.line_quality(empty).isEmpty()
     assert passages.drop_repeated_passages(empty).columns == empty.columns
+
+
+def test_stages_keep_columns_of_any_name(corpus, texts):
+    names = ["boilerplate", "n_removed", "kept", "_left", "_lines", "a.b"]
+    docs = corpus(texts).withColumns({name: F.lit(name) for name in names})
+    for stage in (lines.apply_line_quality, simhash.drop_near_duplicates, passages.drop_repeated_passages):
+        rows = stage(docs)
+        assert rows.columns == docs.columns
+        assert rows.select([F.col(f"`{name}`") for name in names]).distinct().collect() == [tuple(names)]
