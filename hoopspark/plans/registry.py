@@ -32,6 +32,7 @@ QUERIES = {
     "player_career_arcs": reports.player_career_arcs,
     "team_efficiency": reports.team_efficiency,
     "team_improvement": reports.team_improvement,
+    "team_power_ratings": reports.team_power_ratings,
     "player_comparison": reports.player_comparison,
     "efficient_scorers": reports.efficient_scorers,
     "road_records": reports.road_records,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopspark.operators import cleaning, features, reports
-from hoopspark.plans.core import PLAYER_INPUTS, game_features, player_season, team_game, team_season
+from hoopspark.operators import cleaning, features, ratings, reports
+from hoopspark.plans.core import PLAYER_INPUTS, game_features, game_results, player_season, team_game, team_season
 from hoopspark.sources.shared import shared_table
 from hoopspark.sources.tables import read_table
 
@@ -148,3 +148,8 @@ def player_career_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Efficiency, pace and shooting of every club and season from box scores."""
     return reports.team_efficiency(cleaning.game_log_latest(read_table(spark, data_dir, "game_logs")))
+
+
+def team_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club's margin adjusted for opponents and home advantage."""
+    return ratings.team_power_ratings(game_results(spark, data_dir))
