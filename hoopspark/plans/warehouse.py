@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopspark.operators import cleaning, quality
@@ -49,15 +49,15 @@ def sql_preview_of(spark: SparkSession, data_dir: str, query: str, rows: int = P
 
     For trusted SQL only: Spark SQL can read paths and write files, so the
     text must come from the analyst, not from an untrusted source.  The query
-    runs once: its rows are counted while they are written to the shared folder,
-    and the preview reads that result.
+    runs once: its result is written to the shared folder, and the preview and
+    the count read it there.
     """
     build_views(spark, data_dir)
-    path, counted = work_dir(spark, "preview"), Observation()
+    path = work_dir(spark, "preview")
     result = query_views(spark, query).withColumn("place", F.monotonically_increasing_id())
-    result.observe(counted, F.count("*").alias("rows")).write.parquet(path)
-    first = spark.read.schema(result.schema).parquet(path).orderBy("place").limit(rows)
-    return first.withColumn("total_rows", F.lit(counted.get["rows"]).cast("long")).drop("place")
+    result.write.parquet(path)
+    stored = spark.read.schema(result.schema).parquet(path)
+    return stored.orderBy("place").limit(rows).withColumn("total_rows", F.lit(stored.count()).cast("long")).drop("place")
 
 
 def sql_preview(spark: SparkSession, data_dir: str, query: str = PREVIEW_EXAMPLE, rows: int = PREVIEW_ROWS) -> DataFrame:
