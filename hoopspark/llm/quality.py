@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from hoopspark.llm.storage import stored
 from hoopspark.llm.words import Chunk, chunks
 
 TARGETS = ("quality", "toxic")
+#: The two classifiers of each target.
+PUPILS = ("content", "metadata")
 
 #: ASCII letters in lower case and digits make up words, with everything beyond ASCII; the rest is space.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint8)
@@ -55,10 +58,14 @@ def _metadata(chunk: Chunk, distinct: np.ndarray, source: pa.Array, lang: pa.Arr
     return out
 
 
-def _slopes(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Slope of the log-likelihood in the first column, its curvature in the others; sums over the rows."""
-    p = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))).astype(x.dtype)
-    return np.column_stack([x.T @ (y - p).astype(x.dtype), (x * (p * (1 - p))[:, None]).T @ x])
+def _slopes(x: np.ndarray, y: np.ndarray, w: np.ndarray, shares: tuple[float, float] = (1, 1)) -> np.ndarray:
+    """Slope of the log-likelihood in the first column, its curvature in the others; sums over the rows.
+
+    ``shares`` says how much a row of class 0 and of class 1 counts.
+    """
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    counts = np.asarray(shares, float)[y]
+    return np.column_stack([x.T @ (counts * (y - p)).astype(x.dtype), (x * (counts * p * (1 - p)).astype(x.dtype)[:, None]).T @ x])
 
 
 def _newton_step(w: np.ndarray, sums: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -121,7 +128,7 @@ def _telling_words(rows: np.ndarray, words: np.ndarray, y: np.ndarray, most: int
 
 
 def _unlabelled(docs: DataFrame, labels: DataFrame, models: list[TargetModel]) -> DataFrame:
-    """``features`` of every document that lacks a label, and for which targets.
+    """``features`` of every document that lacks a label, for which targets, and no labels from the classifiers yet.
 
     The features are the numbers of the metadata, then one bit for each name bucket and each word of the models.
     """
@@ -139,20 +146,59 @@ def _unlabelled(docs: DataFrame, labels: DataFrame, models: list[TargetModel]) -
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*(F.max(F.col(t).isNotNull()).alias(t) for t in TARGETS))
     lacks = [~F.coalesce(t, F.lit(False)) for t in TARGETS]
     joined = features.join(known, "doc_id", "left").select("features", *(lack.alias(t) for lack, t in zip(lacks, TARGETS)))
-    return joined.where(" OR ".join(TARGETS))
+    taught = (F.lit(None).cast("byte").alias(f"{t}_{pupil}") for t in TARGETS for pupil in PUPILS)
+    return joined.where(" OR ".join(TARGETS)).select("*", *taught)
+
+
+def _views(features: pa.Array, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each target, what its two classifiers see of stored ``features``."""
+    packed = np.frombuffer(b"".join(features.to_pylist()), np.uint8).reshape(len(features), -1)
+    numbers = packed[:, : 4 * NUMBERS].copy().view(np.float32)
+    names, *words = np.split(np.unpackbits(packed[:, 4 * NUMBERS :], axis=1).astype(np.float32), np.cumsum([2 * NAMES, *sizes]), axis=1)[:-1]
+    metadata = _with_intercept(np.column_stack([numbers, names]))
+    return [(_with_intercept(own), metadata) for own in words]
+
+
+def _sure(scores: np.ndarray, y: np.ndarray, confidence: float) -> tuple[float, float]:
+    """Scores below the first value mean class 0, and above the second class 1, in a share of ``confidence`` of the known rows at least."""
+    bounds = []
+    for sign, label in ((1, 0), (-1, 1)):
+        order = np.argsort(sign * scores, kind="stable")
+        right = np.cumsum(y[order] == label) / np.arange(1, len(y) + 1)
+        enough = np.flatnonzero(right >= confidence)
+        bounds.append(scores[order[enough[-1]]] if len(enough) else -sign * np.inf)
+    return bounds[0], bounds[1]
+
 
+def _shares(y: np.ndarray, taught: tuple[int, int], influence: float) -> tuple[float, float]:
+    """How much a taught row of each class counts, so that the classes keep their true proportion; nothing if one class is missing."""
+    if not all(taught):
+        return 0.0, 0.0
+    shares = [influence * np.count_nonzero(y == label) / n for label, n in enumerate(taught)]
+    return tuple(share / max(1.0, *shares) for share in shares)
+
+
+def _teach(pool: DataFrame, sizes: list[int], weights: list[list[np.ndarray]], bounds: list[list[tuple[float, float]]]) -> DataFrame:
+    """Give each classifier the labels of which the other one is sure; earlier labels stay where it is not."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            for target, views, pair, sure in zip(TARGETS, _views(batch["features"], sizes), weights, bounds):
+                lacking = batch[target].to_numpy(zero_copy_only=False)
+                for view, w, (low, high), pupil in zip(views, pair, sure, reversed(PUPILS)):
+                    scores = view @ w.astype(view.dtype)
+                    at = batch.schema.get_field_index(f"{target}_{pupil}")
+                    labels = pa.array((scores > high).astype(np.int8))
+                    labels = pc.if_else(pa.array(lacking & ((scores < low) != (scores > high))), labels, batch.column(at))
+                    batch = batch.set_column(at, batch.schema.field(at), labels)
+            yield batch
 
-def _taught(views: list[np.ndarray], history: list[list[np.ndarray]], confidence: float) -> list[np.ndarray]:
-    """The labels that each classifier got from the other over the rounds so far, -1 for none."""
-    labels = [np.full(len(view), -1) for view in views]
-    for weights in history:
-        for i, (view, w) in enumerate(zip(views, weights)):
-            p = 1 / (1 + np.exp(-np.clip(view @ w.astype(view.dtype), -30, 30)))
-            labels[1 - i] = np.where(np.maximum(p, 1 - p) >= confidence, p > 0.5, labels[1 - i])
-    return labels
+    return pool.mapInArrow(compute, pool.schema)
 
 
-def _taught_slopes(pool: DataFrame, sizes: list[int], history: list, weights: list, confidence: float) -> list[list[np.ndarray]]:
+def _taught_slopes(pool: DataFrame, sizes: list[int], weights: list[list[np.ndarray]], shares: list[list[tuple[float, float]]]) -> list[list[np.ndarray]]:
     """``_slopes`` of both classifiers of each target over all documents that the other one labelled."""
     width = max(len(w) for pair in weights for w in pair)
     shape = len(TARGETS), 2, width, width + 1
@@ -162,16 +208,11 @@ def _taught_slopes(pool: DataFrame, sizes: list[int], history: list, weights: li
         for batch in batches:
             if not batch.num_rows:
                 continue
-            packed = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-            numbers = packed[:, : 4 * NUMBERS].copy().view(np.float32)
-            names, *words = np.split(np.unpackbits(packed[:, 4 * NUMBERS :], axis=1).astype(np.float32), np.cumsum([2 * NAMES, *sizes]), axis=1)[:-1]
-            metadata = _with_intercept(np.column_stack([numbers, names]))
-            for t, own_words in enumerate(words):
-                lacking = batch.column(1 + t).to_numpy(zero_copy_only=False)
-                views = [_with_intercept(own_words)[lacking], metadata[lacking]]
-                for i, (view, y) in enumerate(zip(views, _taught(views, [past[t] for past in history], confidence))):
+            for t, (target, views) in enumerate(zip(TARGETS, _views(batch["features"], sizes))):
+                for i, (view, pupil) in enumerate(zip(views, PUPILS)):
+                    y = batch[f"{target}_{pupil}"].fill_null(-1).to_numpy()
                     size = view.shape[1]
-                    sums[t, i, :size, : size + 1] += _slopes(view[y >= 0], y[y >= 0], weights[t][i])
+                    sums[t, i, :size, : size + 1] += _slopes(view[y >= 0], y[y >= 0], weights[t][i], shares[t][i])
         yield pa.record_batch([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,14 +229,18 @@ def _taught_slopes(pool: DataFrame, sizes: list[int], history: list, weights: li
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds: int = 3, confidence: float = 0.98, most_words: int = 150,
+    docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds: int = 3, confidence: float = 0.99, most_words: int = 150,
+    influence: float = 0.1,
 ) -> dict[str, TargetModel]:
     """Learn to tell good from bad and toxic from harmless documents.
 
     Fits on about ``most_labelled`` labelled documents, chosen by a hash of their ids (all, if there are
     fewer), and on all documents without a label. One classifier sees the words, the other
     length, layout, source and language. Over ``rounds``, what one is sure of becomes a label
-    for the other. A quarter of the labelled sample serves to calibrate and combine both.
+    for the other. A quarter of the labelled sample says from which score on a classifier is right
+    in a share of ``confidence``, and serves to calibrate and combine both. Labels from a classifier
+    keep the proportion of the classes, and together count ``influence`` times as much as the
+    labelled sample at most, so that many uncertain labels never outvote few true ones.
 
     Only the labelled sample comes to the driver. The other documents are stored as some
     hundred bytes each, and every Newton step sums over all of them where they are.
@@ -229,23 +274,30 @@ def fit_quality(
         models.append(TargetModel(chosen_words, *np.zeros((3, 1))))
         views.append([models[-1].presence(rows, words, len(y)), metadata])
     trained = [[(_with_intercept(view[(y >= 0) & ~fold].astype(np.float64)), y[(y >= 0) & ~fold]) for view in pair] for pair, y in zip(views, known)]
-    history = [[[_logistic(x[:, :-1], y) for x, y in pair] for pair in trained]]
-    pool = stored(_unlabelled(docs, labels, models))
+    weights = [[_logistic(x[:, :-1], y) for x, y in pair] for pair in trained]
+    sizes = [len(m.words) for m in models]
+    pool = _unlabelled(docs, labels, models)
     for _ in range(rounds):
-        weights = [[np.zeros(len(w)) for w in pair] for pair in history[0]]
+        bounds = [
+            [_sure(_with_intercept(view[(y >= 0) & fold]) @ w, y[(y >= 0) & fold], confidence) for view, w in zip(pair, own)]
+            for pair, own, y in zip(views, weights, known)
+        ]
+        # Stored, so that the labels are worked out once and not in every step.
+        pool = stored(_teach(pool, sizes, weights, bounds))
+        taught = pool.agg(*(F.count_if(F.col(f"{t}_{pupil}") == label) for t in TARGETS for pupil in PUPILS for label in (0, 1))).first()
+        shares = [
+            [_shares(y, taught[at : at + 2], influence) for (_, y), at in zip(pair, (4 * t, 4 * t + 2))] for t, pair in enumerate(trained)
+        ]
         for _ in range(STEPS):
-            taught = _taught_slopes(pool, [len(m.words) for m in models], history, weights, confidence)
+            more = _taught_slopes(pool, sizes, weights, shares)
             before = weights
-            weights = [
-                [_newton_step(w, more + _slopes(x, y, w)) for w, more, (x, y) in zip(*each)] for each in zip(weights, taught, trained)
-            ]
+            weights = [[_newton_step(w, sums + _slopes(x, y, w)) for w, sums, (x, y) in zip(*each)] for each in zip(weights, more, trained)]
             if all(np.allclose(w, old, atol=1e-3) for pair, olds in zip(weights, before) for w, old in zip(pair, olds)):
                 break
-        history.append(weights)
-    for model, pair, weights, y in zip(models, views, history[-1], known):
+    for model, pair, own, y in zip(models, views, weights, known):
         held = (y >= 0) & fold
-        model.content, model.metadata = weights
-        votes = np.column_stack([_logit(view[held], w) for view, w in zip(pair, weights)])
+        model.content, model.metadata = own
+        votes = np.column_stack([_logit(view[held], w) for view, w in zip(pair, own)])
         model.combined = _logistic(votes, y[held], ridge=1e-2)
     return dict(zip(TARGETS, models))
 

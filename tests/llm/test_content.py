@@ -213,3 +213,15 @@ def test_pages_without_ends_take_linear_time(part):
 
 def test_no_pages(spark):
     assert articles.extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def test_surest_scores_and_weight_of_taught_labels():
+    y = np.array([0, 0, 0, 1, 0, 1, 1, 1])
+    scores = np.arange(8.0)
+    assert quality._sure(scores, y, 1.0) == (2, 5)
+    assert quality._sure(scores, y, 0.8) == (4, 3)
+    assert quality._sure(scores[:0], y[:0], 0.9) == (-np.inf, np.inf)
+    few, many = quality._shares(y, (1000, 4000), 0.5)
+    assert few * 1000 == many * 4000 == 2
+    assert quality._shares(y, (0, 4000), 0.5) == (0, 0)
+    assert quality._shares(y, (2, 1), 1.0) == (0.5, 1.0)
