@@ -62,8 +62,9 @@ def _candidates(texts: DataFrame, window: int, length: int, shorter: int | None)
 def _repeated(candidates: DataFrame) -> DataFrame:
     """``doc_id, anchors`` with only the anchors that stand in more than one document."""
     each = candidates.select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = each.groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    return each.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    # Stored, so that the join shuffles both sides anew and Spark can split anchors that very many documents share.
+    shared = stored(each.groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("anchor"))
+    return each.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def _places(texts: DataFrame, window: int, shorter: int) -> DataFrame:
