@@ -10,7 +10,8 @@ from hoopspark.llm.storage import stored
 
 def _toward_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours to the smallest node among them and itself."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("least"))
+    # Stored, so that the join shuffles both sides anew and Spark can split a node with very many neighbours.
+    smallest = stored(links.groupBy("a").agg(F.min("b").alias("least")))
     joined = links.join(smallest, "a").withColumn("least", F.least("least", "a"))
     moved = joined.where("b > a") if larger_only else joined.select(F.explode(F.array("a", "b")).alias("b"), "least")
     return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b").distinct()
@@ -35,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if deeper.union(doubled).isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         both = links.union(links.select("b", "a"))
-        links = stored(_toward_smallest(_toward_smallest(both, True), False))
+        links = stored(_toward_smallest(stored(_toward_smallest(both, True)), False))
