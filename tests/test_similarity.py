@@ -170,6 +170,23 @@ def test_vectorized_selection_handles_ties_and_short_rows():
     assert list(few[0]) == [10, 11, 12]
 
 
+def test_search_scores_few_pairs_exactly_and_orders_many_copies_by_id(monkeypatch):
+    from hoopspark.operators import neighbours
+    scored, exact = [], neighbours.pair_scores
+    monkeypatch.setattr(neighbours, "pair_scores", lambda a, b, metric: scored.append(len(a)) or exact(a, b, metric))
+    vecs = np.random.default_rng(4).normal(size=(9000, 15))
+    vecs[3000:6000] = vecs[0]
+    ids = np.arange(9000)
+    for metric in neighbours.METRICS:
+        scored.clear()
+        t, c, _, _ = neighbours._block_top_k(ids[:500], vecs[:500], ids, vecs, 3, metric, True)
+        assert sum(scored) < 0.02 * 500 * 9000
+        assert c[t == 0].tolist() == [3000, 3001, 3002]
+        one = exact(np.repeat(vecs[7:8], 9000, axis=0), vecs, metric) * (1 if metric == "euclid" else -1)
+        one[7] = np.inf
+        assert c[t == 7].tolist() == np.lexsort((ids, np.round(one, 9)))[:3].tolist()
+
+
 def test_dossier_export_keeps_nulls_and_round_trips(spark, sf0001, tmp_path):
     import json
     from hoopspark.operators import dossier
