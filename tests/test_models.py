@@ -115,3 +115,10 @@ def test_past_only_split_and_train_only_imputation(spark):
         spark.createDataFrame([("c", "1999-00", "train", 1)], split.schema))
     only = {r["game_id"]: r["home_roster_carryover"] for r in impute_carryover(df, train_rows).collect()}
     assert only["a"] == 0.4 and only["e"] == 0.4 and only["b"] == 0.2
+
+
+def test_model_rows_are_joined_once(spark):
+    imputed, *_ = _synthetic(spark, n=40)
+    rows = models.labelled_split(evaluation.holdout_split(imputed, "1999-00"), imputed, FEATURES)
+    assert rows.count() == 40
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
