@@ -122,3 +122,12 @@ def test_model_rows_are_joined_once(spark):
     rows = models.labelled_split(evaluation.holdout_split(imputed, "1999-00"), imputed, FEATURES)
     assert rows.count() == 40
     assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_ablation_reads_one_set_of_rows(spark, monkeypatch):
+    imputed, *_ = _synthetic(spark, n=200)
+    calls, build = [], models.labelled_split
+    monkeypatch.setattr(models, "labelled_split", lambda *args: calls.append(1) or build(*args))
+    found = models.feature_ablation(evaluation.holdout_split(imputed, "1999-00"), imputed).collect()
+    assert {r["feature_set"]: r["n_features"] for r in found} == {"base": 8, "with_carryover": 10}
+    assert len(calls) == 1
