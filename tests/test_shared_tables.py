@@ -23,7 +23,8 @@ def builds(monkeypatch):
 
 def test_second_job_reads_the_stored_features(spark, sf0001, tmp_path, builds):
     data = str(tmp_path / "data")
-    shutil.copytree(sf0001, data, ignore=lambda _, names: [n for n in names if n.removesuffix(".parquet") not in SCHEMAS])
+    others = lambda _, names: [n for n in names if n.removesuffix(".parquet") not in SCHEMAS]
+    shutil.copytree(sf0001, data, ignore=others, copy_function=shutil.copyfile)
     first = {row["model"]: row["auc"] for row in models.roc_auc(spark, data).collect()}
     assert len(builds) == 1
     games = models.cv_folds(spark, data).count()
