@@ -187,6 +187,19 @@ def test_search_scores_few_pairs_exactly_and_orders_many_copies_by_id(monkeypatc
         assert c[t == 7].tolist() == np.lexsort((ids, np.round(one, 9)))[:3].tolist()
 
 
+def test_search_leaves_out_rows_too_far_away(monkeypatch):
+    from hoopspark.operators import neighbours
+    compared, places = [], neighbours._true_places
+    monkeypatch.setattr(neighbours, "_true_places", lambda flags: compared.append(flags.size) or places(flags))
+    vecs = np.random.default_rng(6).normal(size=(20000, 15)) * np.array([20.0, 8.0, 3.0] + [0.1] * 12)
+    ids = np.arange(20000)
+    t, c, score, _ = neighbours._block_top_k(ids[:2000], vecs[:2000], ids, vecs, 3, "euclid", True)
+    assert sum(compared) < 0.5 * 2000 * 20000
+    for target in (0, 7, 1999):
+        apart = np.sqrt(((vecs - vecs[target]) ** 2).sum(axis=1))
+        assert c[t == target].tolist() == np.argsort(apart)[1:4].tolist()
+
+
 def test_dossier_export_keeps_nulls_and_round_trips(spark, sf0001, tmp_path):
     import json
     from hoopspark.operators import dossier
