@@ -120,3 +120,10 @@ def test_game_log_latest_keeps_the_newest_correction(spark):
     assert len(got) == 2 and got[1]["pts"] == 99 and got[2]["wl"] is None
     twice = game_log_latest(once.toDF(*[c.upper() for c in once.columns]))
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_older_versions_are_dropped_without_sorting_input_files(spark):
+    from hoopspark.operators.cleaning import game_log_latest
+    logs = rows_df(spark, "game_logs", [game_row("0000000001", 1, "1999-01-01", True)])
+    plan = game_log_latest(logs)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]

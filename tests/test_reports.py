@@ -72,4 +72,6 @@ def test_plans_have_no_cross_joins_and_scans_are_pruned(spark, sf0001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "FG3A" not in scan and "VIDEO_AVAILABLE" not in scan
     latest = registry.QUERIES["game_log_latest"](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in latest.splitlines())
+    assert any("WindowGroupLimit" in line and "Final" in line for line in latest.splitlines())
+    # No input file is sorted as a whole before the shuffle.
+    assert "Sort" not in latest[latest.rindex("Exchange"):]
