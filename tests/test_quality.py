@@ -33,6 +33,13 @@ def test_quarantine_reasons(spark):
     }
 
 
+def test_quarantine_shuffles_the_game_logs_once(spark):
+    logs = rows_df(spark, "game_logs", [game_row("0000000001", 1, "1999-01-01", True)])
+    teams = spark.range(1, 3)
+    plan = quality.game_log_status(cleaning.game_log_latest(logs), teams)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "exchange hashpartitioning(game_id" in line.lower()]) == 1
+
+
 def test_warehouse_audit_counts_planted_faults(spark):
     t = dt.datetime(2020, 1, 1)
     gl = rows_df(spark, "game_logs", [
