@@ -3,16 +3,15 @@
 Game-log files land in a folder; a file stream with the declared schema
 reads them, and each micro-batch is merged with ``foreachBatch``:
 
-1. The batch is reduced to its newest row per (game, team).
-2. The current-rows table is partitioned by ``season`` and a hash bucket of
+1. The current-rows table is partitioned by ``season`` and a hash bucket of
    the team (``team_bucket``), so all of one team's games of a season sit in
    one partition.  For the partitions the batch touches, stored rows and the
-   batch are merged (newest ``extracted_at`` wins) into a staged snapshot
+   batch are merged (newest ``extracted_at`` per game and team wins) into a staged snapshot
    ``_staged/batch=<id>/attempt=<uuid>``, complete once its ``_SUCCESS``
    marker is written.
-3. The snapshot replaces those partitions with dynamic partition overwrite;
+2. The snapshot replaces those partitions with dynamic partition overwrite;
    every other partition is left alone.
-4. Team form and standings of the touched partitions are recomputed from
+3. Team form and standings of the touched partitions are recomputed from
    the current rows and replace their own partitions in the same way.
 
 Late rows and corrections are applied whenever they arrive; there is no
@@ -106,7 +105,6 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     rows = lower_columns(batch).withColumn("team_bucket", F.pmod(F.xxhash64("team_id"), F.lit(TEAM_BUCKETS)))
     if rows.limit(1).count() == 0:
         return
-    rows = latest_rows(rows, ["game_id", "team_id"], "extracted_at")
     parts = rows.select(*PARTS).distinct().collect()
     parts_df = spark.createDataFrame([tuple(p) for p in parts], "season string, team_bucket long")
     current_path = os.path.join(root, "current")

@@ -49,3 +49,14 @@ def test_restart_with_corrections_equals_one_batch_run(spark, tmp_path):
     assert standings[(1, "1998-99")]["gp"] == 8
     t2 = standings[(2, "1998-99")]
     assert t2["gp"] == t2["w"] + t2["l"] == 9
+
+
+def test_a_batch_is_reduced_once_together_with_the_stored_rows(spark, tmp_path, monkeypatch):
+    calls, latest = [], stream.latest_rows
+    monkeypatch.setattr(stream, "latest_rows", lambda *args: calls.append(1) or latest(*args))
+    early, late = _rows()
+    for rows in (early, late):
+        _land(spark, rows, str(tmp_path / "landing"))
+    stream.run_game_log_stream(spark, str(tmp_path / "landing"), str(tmp_path / "state"), ()).awaitTermination()
+    assert len(calls) == 2
+    assert _sorted(stream.current_table(spark, str(tmp_path / "state"))) == _sorted(cleaning.game_log_latest(rows_df(spark, "game_logs", early + late)))
