@@ -107,6 +107,20 @@ def test_hot_team_with_many_games_per_day_matches_brute_force(spark):
         assert ((a - b).abs().fillna(0) < 1e-12).all() and (a.isna() == b.isna()).all(), c
 
 
+def test_form_carries_on_from_one_stretch_of_games_to_the_next(spark):
+    rows = [game_row(f"{i:010d}", 1, f"1999-{1 + i // 28:02d}-{1 + i % 28:02d}", True, wl="W" if i * 7 % 5 < 2 else "L", pm=i % 11 - 5) for i in range(40)]
+    tg = views.team_game(rows_df(spark, "game_logs", rows))
+    whole = sorted(features.team_form(tg).collect())
+    for games in (3, 11, 16):
+        assert sorted(features.team_form(tg, stretch_games=games).collect()) == whole
+
+
+def test_pairing_games_shuffles_rows_and_not_half_filled_pairs(spark):
+    tg = views.team_game(rows_df(spark, "game_logs", [game_row("0000000001", 1, "1999-01-01", True)])).localCheckpoint()
+    plan = features.paired_games(tg, ["team_id", "team"])._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_changing_a_result_leaves_earlier_form_unchanged(spark):
     base = [game_row(f"{i:010d}", 1, f"1999-02-{i:02d}", True, wl="W" if i % 2 else "L", pm=i) for i in range(1, 16)]
     flipped = [dict(r) for r in base]
